@@ -111,7 +111,7 @@ def parse_payment_lines(lines: DataFrame) -> DataFrame:
     d = F.col("_d")
     a = F.col("_a")
     fl = F.col("_f")
-    pd_ = F.when(d.rlike(_DATE_RE), F.try_to_date(d, F.lit("yyyy-MM-dd")))
+    pd_ = F.when(d.rlike(_DATE_RE), F.try_to_date(d, "yyyy-MM-dd"))
     pd_ = F.when(pd_.isNotNull() & (F.date_format(pd_, "yyyy-MM-dd") == d), pd_)
     pa = F.when(a.rlike(_AMOUNT_RE), F.expr("try_cast(_a AS DECIMAL(12,2))"))
     pf = F.when(F.lower(fl).isin(TRUE_WORDS), F.lit(True)).when(F.lower(fl).isin(FALSE_WORDS), F.lit(False))
