@@ -83,3 +83,34 @@ def dataset_tag(path: str) -> str:
     import hashlib
 
     return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``paysentry`` importable on executors for Python functions.
+
+    An installed package is already importable everywhere; a source checkout
+    is zipped once per application and shipped with ``addPyFile``.
+    """
+    import zipfile
+
+    import paysentry
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(paysentry.__file__))
+    if "site-packages" not in pkg_dir and "dist-packages" not in pkg_dir:
+        out = os.path.join(tempfile.mkdtemp(prefix="paysentry-pyfiles-"), "paysentry.zip")
+        root = os.path.dirname(pkg_dir)
+        with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+            for base, _dirs, files in os.walk(pkg_dir):
+                for f in files:
+                    if f.endswith(".py") or f.endswith(".sql"):
+                        full = os.path.join(base, f)
+                        z.write(full, os.path.relpath(full, root))
+        sc.addPyFile(out)
+    _SHIPPED.add(app)
