@@ -27,50 +27,57 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, digits):
+def _norm(v, digits=None):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits)
+        return "nan" if math.isnan(v) else v
     if isinstance(v, Decimal):
-        return round(float(v), digits)
+        return float(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(_norm(x, digits) for x in v.values())
+        return tuple(_norm(x) for x in v.values())
     return v
 
 
-def spark_rows(df, digits=6):
+def spark_rows(df):
     cols = df.columns
-    out = []
-    for r in df.collect():
-        out.append(tuple(_norm(r[c] if not hasattr(r[c], "asDict") else tuple(r[c]), digits) for c in cols))
-    return cols, out
+    return cols, [tuple(_norm(r[c]) for c in cols) for r in df.collect()]
 
 
-def duck_rows(con, sql, digits=6):
+def duck_rows(con, sql):
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
-    return cols, [tuple(_norm(v, digits) for v in row) for row in cur.fetchall()]
+    return cols, [tuple(_norm(v) for v in row) for row in cur.fetchall()]
 
 
-def compare(df, con, sql, digits=6, columns=None):
-    """Assert the Spark frame and the SQL result hold the same multiset of rows."""
-    scols, srows = spark_rows(df if columns is None else df.select(*columns), digits)
-    dcols, drows = duck_rows(con, sql if columns is None else
-                             f"SELECT {', '.join(columns)} FROM ({sql}) q", digits)
+def _coarse(v):
+    if isinstance(v, float):
+        return (1, f"{v:.4g}")
+    if isinstance(v, tuple):
+        return (2, tuple(_coarse(x) for x in v))
+    return (0 if v is None else 3, str(v))
+
+
+def _close(a, b, rel=1e-9, abs_=1e-9):
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel, abs_) for x, y in zip(a, b))
+    return a == b
+
+
+def compare(df, con, sql, columns=None):
+    """Assert the Spark frame and the SQL result hold the same rows (floats to 1e-9)."""
+    scols, srows = spark_rows(df if columns is None else df.select(*columns))
+    dcols, drows = duck_rows(con, sql if columns is None else f"SELECT {', '.join(columns)} FROM ({sql}) q")
     assert scols == dcols, f"columns differ: {scols} vs {dcols}"
-    key = lambda r: tuple((x is None, str(x)) for x in r)
-    srows.sort(key=key)
-    drows.sort(key=key)
-    if srows != drows:
-        sset, dset = set(srows), set(drows)
-        only_s = [r for r in srows if r not in dset][:5]
-        only_d = [r for r in drows if r not in sset][:5]
-        raise AssertionError(f"{len(srows)} vs {len(drows)} rows; only spark: {only_s}; only sql: {only_d}")
+    srows.sort(key=_coarse)
+    drows.sort(key=_coarse)
+    bad = [(a, b) for a, b in zip(srows, drows) if not _close(a, b)]
+    if len(srows) != len(drows) or bad:
+        raise AssertionError(f"{len(srows)} vs {len(drows)} rows; first differences: {bad[:3]}")
     return len(srows)
