@@ -89,15 +89,15 @@ def standardize(features: DataFrame, moments: DataFrame, cols=PAYMENT_FEATURES,
 def category_code_map(profile: DataFrame) -> DataFrame:
     """Zero-based code of each distinct non-NULL category in code-point order.
 
-    The distinct categories are few; ``dense_rank`` over them runs on the
-    already-deduplicated list (one row per category), never on vendor rows.
+    Codes are positions in the sorted distinct list (a distributed sort), so
+    no step gathers vendor rows in one task.
     """
-    from pyspark.sql.window import Window
+    from paysentry.operators.ordering import with_position
 
     cats = (profile.where(F.col("vendor_id").isNotNull() & F.col("category").isNotNull())
             .select("category").distinct())
-    return cats.select("category", (F.dense_rank().over(Window.orderBy("category")) - 1)
-                       .cast("int").alias("code"))
+    pos = with_position(cats, [F.asc("category")], "_pos")
+    return pos.select("category", (F.col("_pos") - 1).cast("int").alias("code"))
 
 
 def vendor_features(profile: DataFrame, code_map: DataFrame) -> DataFrame:

@@ -70,16 +70,11 @@ def worst_anomaly(vendor_master: DataFrame, scored_payments: DataFrame) -> DataF
 # ------------------------------------------------------------------ reports
 
 def anomaly_type_counts(flags: DataFrame) -> DataFrame:
-    """Flags per type, ranked by count descending, ties by type ascending.
-
-    At most three types exist, so ranking the aggregated rows is trivial.
-    """
-    from pyspark.sql.window import Window
-
+    """Flags per type, ranked by count descending, ties by type ascending."""
     c = flags.where(F.col("anomaly_type").isNotNull()).groupBy("anomaly_type").agg(
         F.count(F.lit(1)).alias("n_flags"))
-    return c.select("anomaly_type", "n_flags", F.row_number().over(
-        Window.orderBy(F.desc("n_flags"), F.asc("anomaly_type"))).cast("int").alias("rank"))
+    r = with_position(c, [F.desc("n_flags"), F.asc("anomaly_type")], "rank")
+    return r.select("anomaly_type", "n_flags", F.col("rank").cast("int").alias("rank"))
 
 
 def anomaly_kpis(flags: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from paysentry.functions.columns import RISK_LABELS
 from paysentry.operators.ordering import with_position
@@ -62,14 +61,11 @@ def high_risk_vendors(scored: DataFrame, worst: DataFrame) -> DataFrame:
 
 def top_high_risk(scored: DataFrame, k: int = 5) -> DataFrame:
     """The k highest-scoring high vendors, ties by vendor_id; rank 1..k."""
-    top = (scored.where(F.col("risk_label") == "high")
-           .orderBy(F.desc_nulls_last("risk_score"), F.asc("vendor_id")).limit(k))
-    # At most k rows remain, so numbering them in one partition is bounded.
-    return top.select(
-        F.row_number().over(Window.orderBy(F.desc_nulls_last("risk_score"), F.asc("vendor_id")))
-        .cast("int").alias("rank"),
-        "vendor_id", "vendor_name", "category", "risk_score", "avg_days_late", "dispute_rate",
-        "payment_count")
+    order = [F.desc_nulls_last("risk_score"), F.asc("vendor_id")]
+    top = scored.where(F.col("risk_label") == "high").orderBy(*order).limit(k).select(
+        "vendor_id", "vendor_name", "category", "risk_score", "avg_days_late", "dispute_rate", "payment_count")
+    r = with_position(top, order, "rank")
+    return r.select(F.col("rank").cast("int").alias("rank"), *top.columns)
 
 
 def tier_samples(scored: DataFrame, n_medium: int = 5, n_low: int = 5) -> DataFrame:
@@ -86,8 +82,8 @@ def tier_samples(scored: DataFrame, n_medium: int = 5, n_low: int = 5) -> DataFr
     low_order = [F.asc_nulls_last("risk_score"), F.asc("vendor_id")]
     med = scored.where(F.col("risk_label") == "medium").select(*cols).orderBy(*med_order).limit(n_medium)
     low = scored.where(F.col("risk_label") == "low").select(*cols).orderBy(*low_order).limit(n_low)
-    med = med.select(F.row_number().over(Window.orderBy(*med_order)).alias("position"), *cols)
-    low = low.select(F.row_number().over(Window.orderBy(*low_order)).alias("position"), *cols)
+    med = with_position(med, med_order, "position")
+    low = with_position(low, low_order, "position")
     out = [high.select(F.lit("high").alias("risk_label"), "position", *cols),
            med.select(F.lit("medium").alias("risk_label"), "position", *cols),
            low.select(F.lit("low").alias("risk_label"), "position", *cols)]
