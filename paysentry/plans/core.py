@@ -181,3 +181,30 @@ SELECT v.vendor_id, CAST(COALESCE(w.m, 0) AS DECIMAL(6,4)) AS worst_anomaly_scor
 FROM vendor_master v LEFT JOIN (SELECT vendor_id, MAX(anomaly_score) AS m FROM rule_scored
                                 WHERE vendor_id IS NOT NULL GROUP BY vendor_id) w
   ON v.vendor_id = w.vendor_id""")
+
+
+def payment_flag_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current payments, how many the rule screen flags, and the flagged share (4 decimals)."""
+    from pyspark.sql import functions as F
+
+    s = context(spark, tables_dir).rule_scored_payments
+    return s.agg(F.count(F.lit(1)).alias("n_payments"), F.count_if("flagged").alias("n_flagged")).select(
+        "n_payments", "n_flagged",
+        F.when(F.col("n_payments") > 0, F.round(F.col("n_flagged") / F.col("n_payments"), 4)).alias("flag_rate"))
+
+
+PAYMENT_FLAG_RATE_SQL = with_ctes(*flag_ctes(), body="""
+SELECT COUNT(*) AS n_payments, COUNT(*) FILTER (WHERE flagged) AS n_flagged,
+  CASE WHEN COUNT(*) > 0 THEN round(COUNT(*) FILTER (WHERE flagged) / COUNT(*), 4) END AS flag_rate
+FROM rule_scored""")
+
+
+def distinct_anomaly_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The anomaly types present among the rule flags, for the type filter."""
+    from paysentry.operators import flags as fl
+
+    return fl.distinct_anomaly_types(context(spark, tables_dir).rule_flags)
+
+
+DISTINCT_ANOMALY_TYPES_SQL = with_ctes(*flag_ctes(), body="""
+SELECT DISTINCT anomaly_type FROM flags WHERE anomaly_type IS NOT NULL""")
