@@ -1,31 +1,39 @@
 """Global positions without a single-partition window.
 
 ``row_number()`` over an un-partitioned window moves every row into one
-task. ``with_position`` instead sorts with range partitioning and numbers
-rows with ``zipWithIndex``: one small job counts the rows of each sorted
-partition, then every partition numbers its rows from its offset.
+task. ``with_position`` instead range-partitions the rows by the ordering
+into a fixed number of partitions and sorts within each, so partition index
+order is the global order. ``monotonically_increasing_id`` then gives each
+row its index inside its partition (the id is partition << 33 plus that
+index), and a per-partition count, one row per partition, gives each
+partition's offset. Everything stays in the JVM; both uses of the sorted
+rows read the same shuffle within one plan.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position",
-                  first: bool = True) -> DataFrame:
+                  first: bool = True, partitions: int | None = None) -> DataFrame:
     """Add a 1-based position column following ``order`` (a total order).
 
     ``order`` must end with a unique key so positions are deterministic.
     The position column comes first when ``first`` is true, else last.
     """
-    sorted_df = df.orderBy(*order)
-    schema = sorted_df.schema
-    field = StructField(name, LongType(), False)
-    if first:
-        out_schema = StructType([field, *schema.fields])
-        rdd = sorted_df.rdd.zipWithIndex().map(lambda ri: (ri[1] + 1, *ri[0]))
-    else:
-        out_schema = StructType([*schema.fields, field])
-        rdd = sorted_df.rdd.zipWithIndex().map(lambda ri: (*ri[0], ri[1] + 1))
-    return df.sparkSession.createDataFrame(rdd, out_schema)
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = df.columns
+    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    tagged = ordered.select(*cols, F.spark_partition_id().alias("_pp"),
+                            F.monotonically_increasing_id().alias("_mid"))
+    counts = tagged.groupBy("_pp").agg(F.count(F.lit(1)).alias("_n"))
+    # one row per range partition: a running sum over them is tiny
+    offsets = counts.select("_pp", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_pp").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    pos = (F.col("_off") + F.col("_mid") - F.shiftleft(F.col("_pp").cast("long"), 33) + 1).alias(name)
+    j = tagged.join(F.broadcast(offsets), "_pp")
+    return j.select(pos, *cols) if first else j.select(*cols, pos)
