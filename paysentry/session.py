@@ -46,26 +46,30 @@ def apply_defaults(spark: SparkSession) -> None:
             spark.conf.set(k, v)
 
 
+_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and work tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only a local-mode session with neither set gets a fresh private folder;
-    a cluster session without one is an error, because a machine-local path
-    is not visible to every executor.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder)
+    and fixed for the application. Only a local-mode session with neither
+    set gets a fresh private folder; a cluster session without one is an
+    error, because a machine-local path is not visible to every executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
-    if not root:
-        root = sc.getCheckpointDir()
+    app = sc.applicationId
+    if app in _ROOTS:
+        return _ROOTS[app]
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
         root = tempfile.mkdtemp(prefix="paysentry-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
-    return root.rstrip("/")
+    _ROOTS[app] = root.rstrip("/")
+    return _ROOTS[app]
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:

@@ -59,6 +59,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
 def current_snapshot(spark: SparkSession, root: str) -> str | None:
     """The published snapshot folder under ``root``, or None before the first publish."""
     name = read_text(spark, f"{root}/{POINTER}")
