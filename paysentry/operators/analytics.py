@@ -119,11 +119,13 @@ def vendor_mentions(questions: DataFrame, scored: DataFrame, min_len: int = 4) -
         "gram", F.substr(F.col("piece"), F.lit(1), F.lit(min_len)))
     q = questions.where(F.col("question").isNotNull()).select(
         "question_id", F.lower("question").alias("q"))
-    grams = q.select("question_id", "q", F.explode(F.sequence(F.lit(1), F.greatest(
-        F.length("q") - (min_len - 1), F.lit(1)))).alias("pos")).select(
-        "question_id", "q", F.substr(F.col("q"), F.col("pos"), F.lit(min_len)).alias("gram")
+    grams = q.select("question_id", F.explode(F.sequence(F.lit(1), F.greatest(
+        F.length("q") - (min_len - 1), F.lit(1)))).alias("pos"), "q").select(
+        "question_id", F.substr(F.col("q"), F.col("pos"), F.lit(min_len)).alias("gram")
     ).where(F.length("gram") == min_len).distinct()
-    cand = grams.join(best_piece, "gram", "inner").where(F.col("q").contains(F.col("piece")))
+    # the question text joins back only for candidate pairs, not for every gram
+    cand = (grams.join(best_piece, "gram", "inner").join(q, "question_id", "inner")
+            .where(F.col("q").contains(F.col("piece"))))
     best = cand.groupBy("question_id").agg(F.min("best").alias("b"))
     return best.select("question_id", F.col("b.vendor_id").alias("vendor_id"),
                        F.col("b.vendor_name").alias("vendor_name"), F.col("b.risk_score").alias("risk_score"))
