@@ -23,12 +23,19 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
-                  app_name: str = "paysentry", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the package defaults applied."""
+                  app_name: str = "paysentry", extra: dict | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
+    """Create (or reuse) a session with the package defaults applied.
+
+    ``driver_memory`` only takes effect when this call starts the JVM; in
+    local mode every task runs in the driver JVM, so size it to the machine.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
+    if driver_memory:
+        conf["spark.driver.memory"] = driver_memory
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})

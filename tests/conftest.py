@@ -16,7 +16,7 @@ from paysentry.session import build_session  # noqa: E402
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[8]", 8, app_name="paysentry-tests")
+    s = build_session("local[8]", 8, app_name="paysentry-tests", driver_memory="8g")
     if not s.conf.get("spark.checkpoint.dir", None) and s.sparkContext.getCheckpointDir() is None:
         s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-ckpt-"))
     yield s
