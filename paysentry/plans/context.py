@@ -1,7 +1,14 @@
 """A run context: the tables of one folder and the frames derived from them.
 
 Derived frames are built once per context and shared by every job that
-needs them, so a composed run plans each payment-grain step once.
+needs them. The two payment-grain frames most plans read several times
+(enriched payments and the payment feature frame) are written once as
+Parquet tables under the session's shared checkpoint folder when the
+payments input is large (``paysentry.materialize.minBytes``, default
+512 MB): every consumer then scans those files instead of recomputing
+deduplication and joins, and the lineage a lost executor would replay stops
+there. Below the threshold the extra write jobs cost more than the
+recomputation, so the frames stay lazy and one plan runs all branches.
 """
 
 from __future__ import annotations
@@ -15,15 +22,26 @@ from paysentry.operators import features as feat
 from paysentry.operators import flags as fl
 from paysentry.operators import payments as pay
 from paysentry.operators import vendors as ven
-from paysentry.sources.tables import RAW_TABLES, Tables
+from paysentry.session import new_run_dir
+from paysentry.sources.tables import RAW_TABLES, Tables, table_path
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path`` (0 when it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
 
 
 class RunContext:
     """Tables under ``root`` plus lazily derived, memoised frames."""
 
     def __init__(self, spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
-                 as_of_ts=DEFAULT_AS_OF_TS, payments: DataFrame | None = None):
+                 as_of_ts=DEFAULT_AS_OF_TS, payments: DataFrame | None = None,
+                 materialize: bool | None = None):
         self.spark = spark
+        self.materialize = materialize
         self.root = root
         self.as_of = as_of
         self.as_of_ts = as_of_ts
@@ -47,9 +65,22 @@ class RunContext:
         """Current payments in the stored layout (without ``replaced``)."""
         return self.current.drop("replaced")
 
+    def _should_materialize(self) -> bool:
+        if self.materialize is None:
+            limit = int(self.spark.conf.get("paysentry.materialize.minBytes", str(512 * 1024 * 1024)))
+            self.materialize = input_bytes(self.spark, table_path(self.root, "payments")) >= limit
+        return self.materialize
+
+    def _shared(self, df: DataFrame, name: str) -> DataFrame:
+        if not self._should_materialize():
+            return df
+        path = new_run_dir(self.spark, f"stage_{name}")
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
     @cached_property
     def enriched(self) -> DataFrame:
-        return pay.enrich_payments(self.current_rows, self.t.invoices)
+        return self._shared(pay.enrich_payments(self.current_rows, self.t.invoices), "enriched")
 
     @cached_property
     def stats(self) -> DataFrame:
@@ -73,7 +104,8 @@ class RunContext:
 
     @cached_property
     def payment_features_full(self) -> DataFrame:
-        return feat.payment_features(self.enriched, carry=("payment_date", "amount"))
+        return self._shared(feat.payment_features(self.enriched, carry=("payment_date", "amount")),
+                            "payment_features")
 
     @cached_property
     def payment_features(self) -> DataFrame:

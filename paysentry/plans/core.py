@@ -59,9 +59,25 @@ SELECT s.vendor_id, s.payment_count, s.avg_days_late, s.dispute_rate, s.stddev_p
 FROM stats s LEFT JOIN vendor_master v ON s.vendor_id = v.vendor_id""")
 
 
-def transform_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The vendor risk summary mart: every vendor, its statistics, empty model columns."""
-    return context(spark, tables_dir).summary
+def transform_marts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The vendor risk summary mart: every vendor, its statistics, empty model columns.
+
+    Replaces the summary table and writes a zero-row anomaly flags table with
+    its final column types, both published together as one snapshot under
+    ``out_dir`` (default: the work folder for these tables); returns the
+    summary as published.
+    """
+    from pyspark.sql import functions as F
+
+    from paysentry.session import dataset_tag, work_dir
+    from paysentry.sources import snapshots
+
+    ctx = context(spark, tables_dir)
+    root = out_dir or work_dir(spark, "marts", dataset_tag(tables_dir), "transform")
+    empty_flags = ctx.rule_flags.limit(0).withColumn("flagged_at", F.lit(None).cast("timestamp_ntz"))
+    snapshots.publish_snapshot(spark, root, {"vendor_risk_summary": ctx.summary,
+                                             "payment_anomaly_flags": empty_flags})
+    return snapshots.read_snapshot_table(spark, root, "vendor_risk_summary")
 
 
 TRANSFORM_MARTS_SQL = with_ctes(*base_ctes()[:4], body="""

@@ -361,23 +361,26 @@ def daily_digest(spark: SparkSession, tables_dir: str, narrative: str | None = N
 
     The new row takes the next id, the supplied narrative (by default the
     day's fact sheet from ``digest_context``), the run date, model version,
-    provider and ``run_ts``. With ``log_path`` the row is appended to that
-    Parquet log and earlier rows are never rewritten.
+    provider and ``run_ts``. The row is appended to the Parquet log at
+    ``log_path`` (default: a copy of the given log in a new run folder);
+    earlier rows are never rewritten.
     """
     from paysentry.plans.briefs import digest_context_text
+    from paysentry.session import new_run_dir
 
     ctx = context(spark, tables_dir)
-    log = ctx.t.digest_log if log_path is None else spark.read.parquet(log_path)
+    if log_path is None:
+        log_path = f"{new_run_dir(spark, 'digest_log')}/digest_log"
+        ctx.t.digest_log.write.mode("errorifexists").parquet(log_path)
+    log = spark.read.parquet(log_path)
     has_high = ctx.rule_scores.where(F.col("risk_label") == "high").limit(1).count() > 0
     if not has_high:
         return log
     if narrative is None:
         narrative = digest_context_text(ctx.rule_scores, ctx.rule_flags, ctx.rule_scores_full)
+    # One row, computed before the append so the write never races the read
+    # of the largest id.
     row = rep.next_digest(log, narrative, run_date, model_version, provider, run_ts)
-    if log_path is not None:
-        # One row, computed before the append so the write never races the
-        # read of the largest id.
-        row = spark.createDataFrame(row.collect(), row.schema)
-        append_rows(row, log_path)
-        return spark.read.parquet(log_path)
-    return log.unionByName(row)
+    row = spark.createDataFrame(row.collect(), row.schema)
+    append_rows(row, log_path)
+    return spark.read.parquet(log_path)

@@ -41,3 +41,13 @@ def test_dedupe_uses_partial_aggregation(spark):
     d = support.data_dir("sf0.001")
     plan = core.payment_dedupe(spark, d)._jdf.queryExecution().optimizedPlan().toString()
     assert "Window" not in plan
+
+
+def test_materialized_context_matches_lazy(spark):
+    from paysentry.plans.context import RunContext
+
+    d = support.data_dir("odd")
+    a = RunContext(spark, d, materialize=True)
+    b = RunContext(spark, d, materialize=False)
+    for name in ["enriched", "payment_features_full", "rule_flags", "rule_scores"]:
+        assert sorted(map(tuple, getattr(a, name).collect())) == sorted(map(tuple, getattr(b, name).collect()))
