@@ -3,12 +3,11 @@
 Derived frames are built once per context and shared by every job that
 needs them. The two payment-grain frames most plans read several times
 (enriched payments and the payment feature frame) are written once as
-Parquet tables under the session's shared checkpoint folder when the
-payments input is large (``paysentry.materialize.minBytes``, default
-512 MB): every consumer then scans those files instead of recomputing
-deduplication and joins, and the lineage a lost executor would replay stops
-there. Below the threshold the extra write jobs cost more than the
-recomputation, so the frames stay lazy and one plan runs all branches.
+Parquet tables under the session's shared checkpoint folder: every consumer
+then scans those files instead of recomputing deduplication and joins, and
+the lineage a lost executor would replay stops there. Payments inputs below
+``paysentry.materialize.minBytes`` (default 0: always write) keep the
+frames lazy.
 """
 
 from __future__ import annotations
@@ -67,7 +66,7 @@ class RunContext:
 
     def _should_materialize(self) -> bool:
         if self.materialize is None:
-            limit = int(self.spark.conf.get("paysentry.materialize.minBytes", str(512 * 1024 * 1024)))
+            limit = int(self.spark.conf.get("paysentry.materialize.minBytes", "0"))
             self.materialize = input_bytes(self.spark, table_path(self.root, "payments")) >= limit
         return self.materialize
 
