@@ -129,3 +129,24 @@ class RunContext:
     @cached_property
     def rule_worst(self) -> DataFrame:
         return fl.worst_anomaly(self.t.vendor_master, self.rule_scored_payments)
+
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Publish the raw tables and derived frames as temporary SQL views.
+
+        Views are lazy: a ``spark.sql`` query over them is planned with the
+        frames' full lineage and optimised as one plan.
+        """
+        views = {
+            **self.raw,
+            "current_payments": self.current,
+            "enriched_payments": self.enriched,
+            "vendor_payment_stats": self.stats,
+            "vendor_profile": self.profile,
+            "vendor_risk_summary": self.summary,
+            "vendor_rule_scores": self.rule_scores,
+            "payment_features": self.payment_features,
+            "payment_rule_flags": self.rule_flags,
+        }
+        for name, df in views.items():
+            df.createOrReplaceTempView(prefix + name)
+        return [prefix + n for n in views]
