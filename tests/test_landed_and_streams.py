@@ -122,3 +122,21 @@ def test_full_refresh_all_or_nothing(spark, tables):
     assert not any(r["published"] for r in bad)
     assert snapshots.current_snapshot(spark, root) == first
     assert snapshots.read_snapshot_table(spark, root, "payments").count() == ct.payments.count()
+
+
+def test_maintained_alerts_match_batch_alerts_across_restarts(spark):
+    from paysentry.streaming.ingest import current_alerts, velocity_alerter
+
+    tables = Tables(spark, support.data_dir("odd"))
+    expected = sorted(tuple(r) for r in velocity_alerts(pay.latest_landed(
+        pay.parse_payment_lines(tables.payment_files).where("error IS NULL"))).collect())
+    src = tempfile.mkdtemp(prefix="run-landing-")
+    state = tempfile.mkdtemp(prefix="run-alerts-")
+    files = sorted(r[0] for r in tables.payment_files.select("file_name").distinct().collect())
+    random.Random(23).shuffle(files)
+    for i, g in enumerate([files[i::3] for i in range(3)]):
+        tables.payment_files.where(F.col("file_name").isin(g)).write.parquet(f"{src}/delivery_{i}.parquet")
+        LandedPaymentStream(spark, src, state, max_files_per_trigger=1,
+                            on_batch=[velocity_alerter(f"{state}/alerts")]).run_available()
+    got = sorted(tuple(r) for r in current_alerts(spark, f"{state}/alerts").collect())
+    assert expected and got == expected
