@@ -12,22 +12,22 @@ from paysentry.plans.sql import base_ctes, round_ratio_sql, with_ctes
 
 def inject_velocity_spike(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Planted velocity spikes: chosen vendors pay up to 12 invoices on one day."""
-    return inj.inject_velocity_spike(context(spark, tables_dir).t.invoices, seed=seed)
+    return inj.inject_velocity_spike(context(spark, tables_dir, materialize=False).t.invoices, seed=seed)
 
 
 def inject_round_number(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Planted round amounts: 50,000-500,000 in thousands, paid just after the due date."""
-    return inj.inject_round_number(context(spark, tables_dir).t.invoices, seed=seed)
+    return inj.inject_round_number(context(spark, tables_dir, materialize=False).t.invoices, seed=seed)
 
 
 def inject_burst(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Planted bursts: chosen vendors pay five invoices within three days."""
-    return inj.inject_burst(context(spark, tables_dir).t.invoices, seed=seed)
+    return inj.inject_burst(context(spark, tables_dir, materialize=False).t.invoices, seed=seed)
 
 
 def union_planted_payments(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Current payments plus every planted payment, labelled by pattern."""
-    ctx = context(spark, tables_dir)
+    ctx = context(spark, tables_dir, materialize=False)
     inv = ctx.t.invoices
     return inj.union_planted(ctx.current_rows, inj.inject_velocity_spike(inv, seed=seed),
                              inj.inject_round_number(inv, seed=seed), inj.inject_burst(inv, seed=seed))
@@ -35,17 +35,17 @@ def union_planted_payments(spark: SparkSession, tables_dir: str, seed: int = 42)
 
 def approx_distinct_invoices_paid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vendor: payments and an estimate of distinct invoices they settle."""
-    return an.approx_distinct_invoices(context(spark, tables_dir).current_rows)
+    return an.approx_distinct_invoices(context(spark, tables_dir, materialize=False).current_rows)
 
 
 def approx_vendor_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vendor: approximate median, 90th and 99th percentile payment amounts."""
-    return an.approx_amount_quantiles(context(spark, tables_dir).current_rows)
+    return an.approx_amount_quantiles(context(spark, tables_dir, materialize=False).current_rows)
 
 
 def monthly_rule_label_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vendor's rule label as of each month end from 2022-01 to 2024-09."""
-    ctx = context(spark, tables_dir)
+    ctx = context(spark, tables_dir, materialize=False)
     return an.monthly_rule_labels(ctx.enriched, ctx.t.purchase_orders, ctx.t.vendor_master)
 
 
@@ -78,7 +78,7 @@ MONTHLY_RULE_LABEL_BACKFILL_SQL = _backfill_sql()
 
 def vendor_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each analyst question, the riskiest vendor it names."""
-    ctx = context(spark, tables_dir)
+    ctx = context(spark, tables_dir, materialize=False)
     return an.vendor_mentions(ctx.t.chat_questions, ctx.rule_scores)
 
 

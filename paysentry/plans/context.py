@@ -5,8 +5,10 @@ needs them. The two payment-grain frames most plans read several times
 (enriched payments and the payment feature frame) are written once as
 Parquet tables under the session's shared checkpoint folder: every consumer
 then scans those files instead of recomputing deduplication and joins, and
-the lineage a lost executor would replay stops there. Payments inputs below
-``paysentry.materialize.minBytes`` (default 0: always write) keep the
+the lineage a lost executor would replay stops there. Jobs whose plan
+reads each frame once build their context with ``materialize=False`` (the
+write would only add a job); payments inputs below
+``paysentry.materialize.minBytes`` (default 0: always write) also keep the
 frames lazy.
 """
 

@@ -24,7 +24,7 @@ def context(spark: SparkSession, tables_dir: str, **kw) -> RunContext:
 
 def payment_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current row per payment_id: latest load wins, copies and re-deliveries dropped."""
-    return context(spark, tables_dir).current
+    return context(spark, tables_dir, materialize=False).current
 
 
 PAYMENT_DEDUPE_SQL = with_ctes(*base_ctes()[:1], body="SELECT * FROM current_payments")
@@ -32,7 +32,7 @@ PAYMENT_DEDUPE_SQL = with_ctes(*base_ctes()[:1], body="SELECT * FROM current_pay
 
 def enriched_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each current payment with its invoice's dates, status, lateness and amount ratio."""
-    return context(spark, tables_dir).enriched
+    return context(spark, tables_dir, materialize=False).enriched
 
 
 ENRICHED_PAYMENTS_SQL = with_ctes(*base_ctes()[:2], body="SELECT * FROM enriched")
@@ -42,7 +42,7 @@ ENRICHED_PAYMENTS_SQL = with_ctes(*base_ctes()[:2], body="SELECT * FROM enriched
 
 def vendor_payment_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-vendor volume, lateness, disputes, amount spread, recency and orders per payment."""
-    return context(spark, tables_dir).stats
+    return context(spark, tables_dir, materialize=False).stats
 
 
 VENDOR_PAYMENT_STATS_SQL = with_ctes(*base_ctes()[:3], body="SELECT * FROM stats")
@@ -50,7 +50,7 @@ VENDOR_PAYMENT_STATS_SQL = with_ctes(*base_ctes()[:3], body="SELECT * FROM stats
 
 def vendor_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paid vendors' statistics with credit tier and category from the vendor master."""
-    return context(spark, tables_dir).profile
+    return context(spark, tables_dir, materialize=False).profile
 
 
 VENDOR_PROFILE_SQL = with_ctes(*base_ctes()[:3], body="""
@@ -72,7 +72,7 @@ def transform_marts(spark: SparkSession, tables_dir: str, out_dir: str | None =
     from paysentry.session import dataset_tag, work_dir
     from paysentry.sources import snapshots
 
-    ctx = context(spark, tables_dir)
+    ctx = context(spark, tables_dir, materialize=False)
     root = out_dir or work_dir(spark, "marts", dataset_tag(tables_dir), "transform")
     empty_flags = ctx.rule_flags.limit(0).withColumn("flagged_at", F.lit(None).cast("timestamp_ntz"))
     snapshots.publish_snapshot(spark, root, {"vendor_risk_summary": ctx.summary,
@@ -89,7 +89,7 @@ FROM summary""")
 
 def vendor_rule_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vendor labelled low / medium / high by the business rule, with a stand-in score."""
-    return context(spark, tables_dir).rule_scores
+    return context(spark, tables_dir, materialize=False).rule_scores
 
 
 VENDOR_RULE_SCORES_SQL = with_ctes(*base_ctes(), body="""
@@ -102,7 +102,7 @@ FROM rules""")
 
 def payment_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six anomaly-model features per current payment."""
-    return context(spark, tables_dir).payment_features
+    return context(spark, tables_dir, materialize=False).payment_features
 
 
 PAYMENT_FEATURES_SQL = with_ctes(*base_ctes()[:2], FEATURES_CTE, body="""
@@ -134,7 +134,7 @@ STANDARDIZED_PAYMENT_FEATURES_SQL = _std_sql()
 
 def category_code_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category -> zero-based code in code-point order, as fitted with the risk model."""
-    return context(spark, tables_dir).code_map
+    return context(spark, tables_dir, materialize=False).code_map
 
 
 CATEGORY_CODE_MAP_SQL = with_ctes(*base_ctes()[:3], body="""
@@ -145,7 +145,7 @@ FROM (SELECT DISTINCT v.category FROM stats s JOIN vendor_master v ON s.vendor_i
 
 def vendor_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eight risk-model features per paid vendor, in model order."""
-    return context(spark, tables_dir).vendor_features
+    return context(spark, tables_dir, materialize=False).vendor_features
 
 
 VENDOR_FEATURES_SQL = with_ctes(*base_ctes()[:3], """profile AS (
@@ -164,7 +164,7 @@ FROM profile p LEFT JOIN codes c ON p.category = c.category""")
 
 def balanced_class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-vendor weights n / (k x n_label) balancing the three rule labels."""
-    ctx = context(spark, tables_dir)
+    ctx = context(spark, tables_dir, materialize=False)
     return feat.balanced_weights(ctx.rule_scores).select("vendor_id", "risk_label", "weight")
 
 

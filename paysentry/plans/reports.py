@@ -113,7 +113,7 @@ SELECT * FROM flags WHERE anomaly_type IN ('velocity_spike', 'round_number', 'do
 
 def risk_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vendors per risk label, plus the unlabelled ones."""
-    return rep.risk_distribution(context(spark, tables_dir).rule_scores)
+    return rep.risk_distribution(context(spark, tables_dir, materialize=False).rule_scores)
 
 
 RISK_DISTRIBUTION_SQL = with_ctes(*base_ctes(), body="""
@@ -126,7 +126,7 @@ SELECT NULL, COUNT(*) FILTER (WHERE risk_label IS NULL) FROM rules""")
 
 def risk_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total vendors, count per label and mean risk score."""
-    return rep.risk_kpis(context(spark, tables_dir).rule_scores)
+    return rep.risk_kpis(context(spark, tables_dir, materialize=False).rule_scores)
 
 
 RISK_KPIS_SQL = with_ctes(*base_ctes(), body="""
@@ -139,7 +139,7 @@ FROM rules""")
 
 def risk_vs_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Risk score against average lateness per vendor."""
-    return rep.risk_vs_lateness(context(spark, tables_dir).rule_scores)
+    return rep.risk_vs_lateness(context(spark, tables_dir, materialize=False).rule_scores)
 
 
 RISK_VS_LATENESS_SQL = with_ctes(*base_ctes(), body="""
@@ -149,7 +149,7 @@ WHERE risk_score IS NOT NULL AND avg_days_late IS NOT NULL""")
 
 def vendors_by_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All vendors ranked by risk score, riskiest first."""
-    return rep.vendors_by_risk(context(spark, tables_dir).rule_scores)
+    return rep.vendors_by_risk(context(spark, tables_dir, materialize=False).rule_scores)
 
 
 VENDORS_BY_RISK_SQL = with_ctes(*base_ctes(), body="""
@@ -174,7 +174,7 @@ WHERE r.risk_label = 'high'""")
 
 def top_high_risk(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """The k (default 5) highest-scoring high-risk vendors."""
-    return rep.top_high_risk(context(spark, tables_dir).rule_scores, k)
+    return rep.top_high_risk(context(spark, tables_dir, materialize=False).rule_scores, k)
 
 
 TOP_HIGH_RISK_SQL = with_ctes(*base_ctes(), body="""
@@ -186,7 +186,7 @@ ORDER BY risk_score DESC NULLS LAST, vendor_id LIMIT 5""")
 
 def tier_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All high vendors, the five riskiest medium and the five safest low vendors."""
-    return rep.tier_samples(context(spark, tables_dir).rule_scores)
+    return rep.tier_samples(context(spark, tables_dir, materialize=False).rule_scores)
 
 
 TIER_SAMPLES_SQL = with_ctes(*base_ctes(), """ranked AS (
@@ -201,7 +201,7 @@ WHERE risk_label = 'high' OR position <= 5""")
 
 def vendor_by_name(spark: SparkSession, tables_dir: str, name: str | None = None) -> DataFrame:
     """The riskiest high vendor with a given name; with no name, one row per high vendor name."""
-    return rep.vendor_by_name(context(spark, tables_dir).rule_scores, name)
+    return rep.vendor_by_name(context(spark, tables_dir, materialize=False).rule_scores, name)
 
 
 VENDOR_BY_NAME_SQL = with_ctes(*base_ctes(), body="""
@@ -212,7 +212,7 @@ SELECT vendor_id, vendor_name, category, risk_score FROM (
 
 def digest_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The digest log newest first, the latest on top."""
-    return rep.digest_history(context(spark, tables_dir).t.digest_log)
+    return rep.digest_history(context(spark, tables_dir, materialize=False).t.digest_log)
 
 
 DIGEST_HISTORY_SQL = """
@@ -224,7 +224,7 @@ FROM digest_log"""
 # ------------------------------------------------------------ stand-in attributions
 
 def _rule_attributions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return att.rule_attributions(context(spark, tables_dir).rule_scores_full)
+    return att.rule_attributions(context(spark, tables_dir, materialize=False).rule_scores_full)
 
 
 def mean_abs_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -275,7 +275,7 @@ FROM attr GROUP BY vendor_id""")
 
 def _stand_in_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule labels against the same rule without the credit-tier point."""
-    r = context(spark, tables_dir).rule_scores
+    r = context(spark, tables_dir, materialize=False).rule_scores
     pts = (lateness_points(F.col("avg_days_late")) + dispute_points(F.col("dispute_rate"))
            + recency_points(F.col("days_since_last_payment")))
     return r.where(F.col("risk_label").isNotNull()).select(
