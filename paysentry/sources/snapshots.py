@@ -59,6 +59,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of ``column`` named by the ``column=value`` folders directly under ``path``."""
+    fs, p, _ = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    prefix = f"{column}="
+    names = [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+    return [n[len(prefix):] for n in names if n.startswith(prefix)]
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, p, _ = _fs(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isFile()

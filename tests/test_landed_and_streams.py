@@ -140,3 +140,39 @@ def test_maintained_alerts_match_batch_alerts_across_restarts(spark):
                             on_batch=[velocity_alerter(f"{state}/alerts")]).run_available()
     got = sorted(tuple(r) for r in current_alerts(spark, f"{state}/alerts").collect())
     assert expected and got == expected
+
+
+def test_compacted_lines_equal_one_pass_over_every_line(spark, tables):
+    from paysentry.streaming.ingest import compactor, current_alerts, velocity_alerter
+
+    # made-up re-deliveries: the same payment ids arrive in several files with
+    # equal stamps, so the file name and line number decide between them
+    extra = [(f"z{j}.csv", 2 + k, f"PX{k}", "I", "V9", f"2024-07-0{1 + (j + k) % 3}", f"{10 + j}", "false", RX)
+             for j in range(4) for k in range(9)]
+    lines = tables.payment_files.unionByName(_lines(spark, extra))
+    def rows(df):
+        cols = ["payment_id", *sorted(c for c in df.columns if c != "payment_id")]
+        return sorted(tuple(r) for r in df.select(*cols).collect())
+
+    expected_lines = rows(pay.latest_landed(pay.parse_payment_lines(lines).where("error IS NULL")))
+    expected = _final(landed.merge_lines(tables.payments, pay.parse_payment_lines(lines)))
+    expected_alerts = sorted(tuple(r) for r in velocity_alerts(pay.latest_landed(
+        pay.parse_payment_lines(lines).where("error IS NULL"))).collect())
+    src = tempfile.mkdtemp(prefix="run-landing-")
+    state = tempfile.mkdtemp(prefix="run-compact-")
+    files = sorted(r[0] for r in lines.select("file_name").distinct().collect())
+    random.Random(5).shuffle(files)
+    for i, g in enumerate([files[i::3] for i in range(3)]):
+        lines.where(F.col("file_name").isin(g)).write.parquet(f"{src}/delivery_{i}.parquet")
+        LandedPaymentStream(spark, src, state, max_files_per_trigger=2,
+                            on_batch=[velocity_alerter(f"{state}/alerts"), compactor(every=2)]).run_available()
+    s = LandedPaymentStream(spark, src, state)
+    assert s.compacted_through() is not None
+    assert rows(s.latest_lines()) == expected_lines
+    assert _final(s.payments(tables.payments)) == expected
+    assert sorted(tuple(r) for r in current_alerts(spark, f"{state}/alerts").collect()) == expected_alerts
+    # folding the rest, or folding again, changes nothing
+    s.compact_landed()
+    s.compact_landed()
+    assert rows(s.latest_lines()) == expected_lines
+    assert _final(s.payments(tables.payments)) == expected
