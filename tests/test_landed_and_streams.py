@@ -176,3 +176,20 @@ def test_compacted_lines_equal_one_pass_over_every_line(spark, tables):
     s.compact_landed()
     assert rows(s.latest_lines()) == expected_lines
     assert _final(s.payments(tables.payments)) == expected
+
+
+def test_incremental_merge_ties_resolve_as_one_pass(spark, tables):
+    # made-up lines: two files send the same payment with the same stamp; the later
+    # file name wins however the files are split across applies
+    rows = [("b.csv", 2, "PT1", "I", "V1", "2024-07-02", "20", "false", RX),
+            ("a.csv", 2, "PT1", "I", "V1", "2024-07-01", "10", "true", RX),
+            ("a.csv", 3, "PT2", "I", "V2", "2024-07-01", "5", "false", RX)]
+    lines = _lines(spark, rows)
+    expected = _final(landed.merge_lines(tables.payments, pay.parse_payment_lines(lines)))
+    m = landed.IncrementalMerge(spark, tempfile.mkdtemp(prefix="run-merge-"))
+    m.initialise(tables.payments)
+    assert m.apply(lines.where("file_name = 'b.csv'")) == 1
+    assert m.apply(lines) == 1
+    got = _final(m.payments())
+    assert got == expected
+    assert [r for r in got if r[0] == "PT1"][0][4] == 20
