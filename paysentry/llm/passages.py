@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from paysentry.llm.storage import map_arrow, settle, whole_keys
 from paysentry.llm.words import WordBlock, word_blocks
 
+#: Place in the order of documents for those without an id.
+LAST = (1 << 63) - 1
+
 
 def levels(length: int, least: int = 8) -> list[int]:
     """Two or more window lengths up to ``length``, each twice the one before it (less one if odd)."""
@@ -83,8 +86,8 @@ def _next_level(length: int, short: int, longer: int):
     """Anchor windows of the next length inside the long windows whose anchors repeat."""
     def run(batches):
         for batch in batches:
-            ids, ranks, repeats = (batch.column(c) for c in ("sequence_id", "rank", "positions"))
-            ids, ranks = ids.to_numpy(), ranks.to_numpy()
+            ids, ranks, repeats = (batch.column(c) for c in ("sequence_id", "doc_id", "positions"))
+            ids, ranks = ids.to_numpy(), ranks.fill_null(LAST).to_numpy(zero_copy_only=False)
             for block in word_blocks(batch.column("text")):
                 starts, anchor, _ = _anchors(block, length, short)
                 owner, position = _owners(block, anchor)
@@ -175,8 +178,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     any size cost one row per document.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    docs = docs.withColumns({"row_key": F.xxhash64("doc_id", "text"), "rank": F.coalesce("doc_id", F.lit((1 << 63) - 1))})
-    sequences = settle(map_arrow(docs.select("row_key", "rank", "text"), _sequences,
+    docs = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    sequences = settle(map_arrow(docs.select("row_key", F.coalesce("doc_id", F.lit(LAST)).alias("rank"), "text"), _sequences,
                                  "row_key long, rank long, n_words long, sequence_id long")
                        .where(F.col("n_words") >= length).drop("n_words").distinct())
     firsts = settle(sequences.groupBy("sequence_id").agg(F.min(F.struct("rank", "row_key")).alias("first"))
@@ -188,7 +191,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                              "sequence_id long, position int")
         alive = (repeated.groupBy("sequence_id").agg(F.collect_list("position").alias("positions"))
                  .join(firsts, "sequence_id").select("sequence_id", "row_key", "positions"))
-        found = map_arrow(docs.join(alive, "row_key").select("sequence_id", "rank", "positions", "text"),
+        # Same columns of docs as below, so that Spark deals out the texts only once.
+        found = map_arrow(docs.join(alive, "row_key").select("sequence_id", "doc_id", "positions", "text"),
                           _next_level(length, short, longer), "hash long, sequence_id long, rank long, position int")
     later = map_arrow(found.repartition("hash").sortWithinPartitions("hash", "rank", "position"), _later,
                       "sequence_id long, position int")
