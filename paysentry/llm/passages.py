@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from paysentry.llm.storage import map_arrow, settle, whole_keys
 from paysentry.llm.words import WordBlock, word_blocks
@@ -170,14 +171,19 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     Earlier means in a document with a smaller id, or before it in the same document. Windows are judged on the given
     texts, not on what is left of them. Returns a row per input row: doc_id, text (as given), n_words, n_removed and
-    kept_text (the kept words, joined by one space). A null text has no words. Rows without an id come after all others
+    kept_text (the kept words, joined by one space), and rest: a struct of the other columns, if there are any. A null text
+    has no words. Rows without an id come after all others
     and count as one document, as do different texts of one id; repeated rows are treated alike. Texts shorter than a
-    window are kept whole. Columns other than the two named ones are ignored; an empty table gives no rows.
+    window are kept whole. An empty table gives no rows.
 
     Documents with the same words as an earlier one go as a whole and take no part in the search, so groups of copies of
     any size cost one row per document.
     """
-    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in (id_col, text_col)]
+    rest = ["rest"] if others else []
+    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
+                       *([F.struct(*others).alias("rest")] if others else []))
+    given = docs.schema
     docs = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
     sequences = settle(map_arrow(docs.select("row_key", F.coalesce("doc_id", F.lit(LAST)).alias("rank"), "text"), _sequences,
                                  "row_key long, rank long, n_words long, sequence_id long")
@@ -192,7 +198,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         alive = (repeated.groupBy("sequence_id").agg(F.collect_list("position").alias("positions"))
                  .join(firsts, "sequence_id").select("sequence_id", "row_key", "positions"))
         # Same columns of docs as below, so that Spark deals out the texts only once.
-        found = map_arrow(docs.join(alive, "row_key").select("sequence_id", "doc_id", "positions", "text"),
+        found = map_arrow(docs.join(alive, "row_key").select("sequence_id", "positions", "doc_id", "text", *rest),
                           _next_level(length, short, longer), "hash long, sequence_id long, rank long, position int")
     later = map_arrow(found.repartition("hash").sortWithinPartitions("hash", "rank", "position"), _later,
                       "sequence_id long, position int")
@@ -200,13 +206,16 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     marks = (sequences.join(firsts.drop("row_key"), "sequence_id").join(windows, "sequence_id", "left")
              .select("row_key", (F.col("rank") > F.col("first_rank")).alias("copied"), "positions")
              .where("copied or positions is not null"))
-    return map_arrow(docs.join(marks, "row_key", "left").select("doc_id", "text", "copied", "positions"),
-                     _without(length), "doc_id long, text string, n_words long, n_removed long, kept_text string")
+    out = StructType([*given, StructField("n_words", LongType()), StructField("n_removed", LongType()),
+                      StructField("kept_text", StringType())])
+    return map_arrow(docs.join(marks, "row_key", "left").select("doc_id", "text", *rest, "copied", "positions"),
+                     _without(length), out)
 
 
 def documents_without_repeats(spark, tables_dir: str) -> DataFrame:
     """How much of each document repeats 20 or more words that stand earlier in the ``documents`` table.
 
     Columns doc_id, n_words, n_removed and kept_sha256, the digest of the kept words joined by one space."""
-    kept = remove_repeated_passages(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
+    kept = remove_repeated_passages(docs)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

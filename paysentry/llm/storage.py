@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from paysentry.session import checkpoint_root, ship_package
 
@@ -20,7 +21,7 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def map_arrow(df: DataFrame, function, schema: str) -> DataFrame:
+def map_arrow(df: DataFrame, function, schema: str | StructType) -> DataFrame:
     """``mapInArrow`` with this package available on the executors."""
     ship_package(df.sparkSession)
     return df.mapInArrow(function, schema)

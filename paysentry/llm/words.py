@@ -17,6 +17,8 @@ BLOCK_BYTES = 2 << 20
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+_SPACE_OR_PUNCTUATION = _SPACE.copy()
+_SPACE_OR_PUNCTUATION[[c for c in range(33, 127) if not chr(c).isalnum()]] = True
 _PLAIN = np.arange(256, dtype=np.uint8)
 _LOWER = _PLAIN.copy()
 _LOWER[ord("A"):ord("Z") + 1] += 32
@@ -44,7 +46,7 @@ class _Powers:
         return self.up, self.down
 
 
-_BYTES, _WORDS = _Powers(_BYTE_BASE), _Powers(_WORD_BASE)
+BYTES, WORDS = _Powers(_BYTE_BASE), _Powers(_WORD_BASE)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -54,7 +56,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def _segments(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, powers: _Powers) -> np.ndarray:
+def segments(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, powers: _Powers) -> np.ndarray:
     """Hash of values[start:end] for each segment, from one running sum over all values."""
     up, down = powers.get(len(values))
     total = np.zeros(len(values) + 1, dtype=np.uint64)
@@ -78,15 +80,17 @@ class WordBlock:
         counts = np.diff(self.first)
         last = np.repeat(self.first[1:], counts)
         at = np.flatnonzero(np.arange(len(last)) + k <= last)
-        return at, _segments(self.hashes, at, at + k, _WORDS)
+        return at, segments(self.hashes, at, at + k, WORDS)
 
     def whole(self) -> np.ndarray:
         """Hash of each document's whole word sequence."""
-        return _segments(self.hashes, self.first[:-1], self.first[1:], _WORDS)
+        return segments(self.hashes, self.first[:-1], self.first[1:], WORDS)
 
 
-def word_blocks(texts: pa.Array, lower: bool = False) -> Iterator[WordBlock]:
-    """Cut a column of texts into blocks of words; a null text has no words. lower: fold A-Z to a-z first."""
+def word_blocks(texts: pa.Array, lower: bool = False, punctuation: bool = True) -> Iterator[WordBlock]:
+    """Cut a column of texts into blocks of words; a null text has no words.
+
+    lower: fold A-Z to a-z first. punctuation: False takes ASCII punctuation for spaces."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -98,12 +102,13 @@ def word_blocks(texts: pa.Array, lower: bool = False) -> Iterator[WordBlock]:
     row = 0
     while row < len(texts):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + BLOCK_BYTES, side="right")) - 1)
-        yield _block(data[offsets[row]: offsets[end]], offsets[row: end + 1] - offsets[row], slice(row, end), lower)
+        yield _block(data[offsets[row]: offsets[end]], offsets[row: end + 1] - offsets[row], slice(row, end), lower,
+                     _SPACE if punctuation else _SPACE_OR_PUNCTUATION)
         row = end
 
 
-def _block(data: np.ndarray, offsets: np.ndarray, rows: slice, lower: bool) -> WordBlock:
-    inside = ~_SPACE[data]
+def _block(data: np.ndarray, offsets: np.ndarray, rows: slice, lower: bool, space: np.ndarray) -> WordBlock:
+    inside = ~space[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[offsets] = True
     before = np.concatenate(([False], inside[:-1])) if len(data) else inside
@@ -111,5 +116,5 @@ def _block(data: np.ndarray, offsets: np.ndarray, rows: slice, lower: bool) -> W
     starts = np.flatnonzero(inside & (~before | edge[:-1]))
     ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
     values = (_LOWER if lower else _PLAIN)[data].astype(np.uint64) + np.uint64(1)
-    return WordBlock(rows, data, starts, ends, _segments(values, starts, ends, _BYTES),
+    return WordBlock(rows, data, starts, ends, segments(values, starts, ends, BYTES),
                      np.searchsorted(starts, offsets))
