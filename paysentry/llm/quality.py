@@ -65,7 +65,7 @@ def word_counts(found: Column, lang: Column) -> Column:
 
 def shares(counts: Column) -> Column:
     return let(counts, lambda n: let(F.aggregate(n, F.lit(0.0), lambda s, x: s + x), lambda t: F.transform(
-        n, lambda x: x / t)))
+        n, lambda x: F.when(t > 0, x / t).otherwise(0.0))))
 
 
 def divergence(p: Column, q: Column) -> Column:
