@@ -6,8 +6,9 @@ into a fixed number of partitions and sorts within each, so partition index
 order is the global order. ``monotonically_increasing_id`` then gives each
 row its index inside its partition (the id is partition << 33 plus that
 index), and a per-partition count, one row per partition, gives each
-partition's offset. Everything stays in the JVM; both uses of the sorted
-rows read the same shuffle within one plan.
+partition's offset. The numbered rows are checkpointed before they are
+counted: range bounds are sampled anew in every plan, so counts and rows must
+come from one and the same partitioning.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from paysentry.session import checkpoint_root
+
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position",
                   first: bool = True, partitions: int | None = None) -> DataFrame:
@@ -30,6 +33,8 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ordered.select(*cols, F.spark_partition_id().alias("_pp"),
                             F.monotonically_increasing_id().alias("_mid"))
+    checkpoint_root(spark)
+    tagged = tagged.checkpoint()
     counts = tagged.groupBy("_pp").agg(F.count(F.lit(1)).alias("_n"))
     # one row per range partition: a running sum over them is tiny
     offsets = counts.select("_pp", F.coalesce(F.sum("_n").over(

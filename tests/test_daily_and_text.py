@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import datetime as dt
 import tempfile
 
@@ -10,7 +12,8 @@ from pyspark.sql import functions as F
 
 import support
 from cleaning import clean_copy
-from paysentry.plans import briefs, daily, quality, reports
+from paysentry.operators.briefs import portfolio_snapshots
+from paysentry.plans import briefs, core, daily, quality, reports
 from paysentry.sources.tables import Tables
 
 
@@ -64,17 +67,33 @@ def test_digest_append_takes_next_id(spark, clean_dir):
 
 def test_text_jobs(spark):
     d = support.data_dir("sf0.01")
-    b = briefs.vendor_brief(spark, d)
-    assert {r["layout"] for r in b.select("layout").distinct().collect()} == {"chat", "low_risk", "digest"}
-    chat_high = b.where("layout = 'chat' AND risk_label = 'high'").collect()
-    assert chat_high and all("drivers:" in r["brief"] and "risk " in r["brief"] for r in chat_high)
-    ctx_rows = briefs.digest_context(spark, d).collect()
-    assert len(ctx_rows) == 1 and "Flagged payments" in ctx_rows[0]["fact_sheet"]
-    snaps = briefs.portfolio_snapshot(spark, d).collect()
-    qs = Tables(spark, d).chat_questions.count()
-    assert len(snaps) == qs
-    named = [r for r in snaps if r["named_vendor_id"] is not None]
-    assert named and all("Deep dive" in r["snapshot"] for r in named)
+    scored = core.vendor_rule_scores(spark, d)
+    lines = briefs.vendor_brief(spark, d).collect()
+    assert {r["layout"] for r in lines} == {"fields", "table", "json"}
+    assert all(json.loads(r["brief"])["risk_label"] == r["risk_label"] for r in lines if r["layout"] == "json")
+    labels = {r["risk_label"]: r["count"] for r in scored.groupBy("risk_label").count().collect()}
+    sheet = briefs.digest_context(spark, d).collect()
+    facts = json.loads(sheet[0]["fact_sheet"])
+    assert len(sheet) == 1 and facts["vendors_by_label"] == {k or "none": v for k, v in labels.items()}
+    assert facts["flagged_payments"] == sum(facts["flags_by_type"].values())
+    assert len(facts["riskiest_vendors"]) == min(5, labels["high"])
+    snapshot = briefs.portfolio_snapshot(spark, d).collect()
+    asked = {r["question_id"]: r for r in snapshot if r["question_id"] is not None}
+    assert len(asked) == Tables(spark, d).chat_questions.count()
+    named = [r for r in asked.values() if r["vendor_id"] is not None]
+    assert named and all(json.loads(r["text"])["vendor_id"] == r["vendor_id"] for r in named)
+
+
+def test_snapshot_lists_every_high_risk_vendor(spark):
+    """Made-up vendors, more of them high-risk than any short list would hold."""
+    scored = spark.range(130).selectExpr("cast(id as string) as vendor_id", "'high' as risk_label", "id / 130 as risk_score")
+    lines = scored.selectExpr("vendor_id", "risk_label", "'fields' as layout", "'x' as brief")
+    flags = spark.createDataFrame([], "anomaly_type string")
+    questions = spark.createDataFrame([("q",)], "question_id string")
+    none = spark.createDataFrame([], "question_id string, vendor_id string, profile string")
+    out = portfolio_snapshots(questions, none.drop("profile"), scored, flags, lines, none.drop("question_id"))
+    assert out.where("section = 'high_risk'").count() == 130
+    assert out.where("question_id = 'q'").count() == 1
 
 
 def test_csv_round_trip_is_exact(spark):

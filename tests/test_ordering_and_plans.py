@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 import support
 from paysentry.operators.ordering import with_position
@@ -51,3 +52,12 @@ def test_materialized_context_matches_lazy(spark):
     b = RunContext(spark, d, materialize=False)
     for name in ["enriched", "payment_features_full", "rule_flags", "rule_scores"]:
         assert sorted(map(tuple, getattr(a, name).collect())) == sorted(map(tuple, getattr(b, name).collect()))
+
+
+def test_positions_of_many_wide_rows(spark):
+    """Positions are 1 to n in the stated order, also with few partitions, ties in the first key and other columns."""
+    rows = spark.range(1_000_000).selectExpr("id", "pmod(hash(id), 1000) as score", "repeat('x', cast(id % 50 as int)) as note")
+    placed = with_position(rows, [F.desc("score"), F.asc("id")], partitions=7)
+    order = Window.orderBy(F.desc("score"), F.asc("id"))
+    assert placed.withColumn("want", F.row_number().over(order)).where("want <> position").count() == 0
+    assert placed.count() == 1_000_000
