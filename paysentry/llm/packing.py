@@ -85,7 +85,8 @@ def pack_lengths(histogram: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
                     del bins[space], spaces[at]
             else:
                 space, held, times = size, (), count
-            used = min(count, times)
+            # No more sequences than these pieces fill; the next turns go on with the ones begun here.
+            used = min(times, -(-count // (space // n)))
             if held and times > used:
                 if space not in bins:
                     insort(spaces, space)

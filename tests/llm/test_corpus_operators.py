@@ -154,8 +154,10 @@ def test_pack(docs, rows):
     found = found.sort_values(["sequence_id", "offset"])
     assert (found.groupby("sequence_id").length.cumsum() - found.length == found.offset).all()
     assert found.groupby("sequence_id").length.sum().max() <= 1024
-    # No packing can do with less than the tokens need, or put two pieces of over half a sequence together.
-    least = max(-(-found.length.sum() // 1024), (found.length > 512).sum())
+    # No packing does with less: beside the pieces over half a sequence, those from some length on need room of their own.
+    lengths = found.length
+    least = max((lengths > 512).sum() + max(0, -(-(lengths[(lengths >= k) & (lengths <= 512)].sum() - (
+        1024 - lengths[(lengths > 512) & (lengths <= 1024 - k)]).sum()) // 1024)) for k in range(1, 513))
     assert found.sequence_id.nunique() <= least + 1
 
 
