@@ -25,19 +25,19 @@ def exact_stddev_samp(x):
 def payment_features(enriched: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """The six anomaly features per enriched payment.
 
-    amount as double; days_late with NULL as 0; is_disputed as 0/1;
+    amount as double with NULL as 0; days_late with NULL as 0; is_disputed as 0/1;
     payment_to_invoice_ratio with NULL as 1.0; amount_zscore against the
     vendor's mean and sample deviation (deviation 1 when 0 or NULL; 0 for a
     NULL vendor or amount); daily_payment_count of the same vendor and date
     (0 when either is NULL). ``carry`` names enriched columns to pass through
     (prefixed ``src_``) so later steps need no second payment-grain join.
     """
-    amt = F.col("amount").cast("double")
-    # The mean is exact in decimal and a constant group has deviation exactly
-    # 0, so identical amounts give a z-score of exactly 0.
+    # amount - sum / n is taken as (amount * n - sum) / n, whose numerator is exact in
+    # decimal: no rounded mean, and identical amounts give a z-score of exactly 0.
     by_vendor = (enriched.where(F.col("vendor_id").isNotNull())
                  .groupBy("vendor_id")
-                 .agg(F.avg("amount").alias("_mu"), exact_stddev_samp(F.col("amount")).alias("_sd"))
+                 .agg(F.sum("amount").alias("_sum"), F.count("amount").alias("_n"),
+                      exact_stddev_samp(F.col("amount")).alias("_sd"))
                  .withColumnRenamed("vendor_id", "_v1"))
     by_day = (enriched.where(F.col("vendor_id").isNotNull() & F.col("payment_date").isNotNull())
               .groupBy("vendor_id", "payment_date").agg(F.count(F.lit(1)).alias("_daily"))
@@ -47,10 +47,10 @@ def payment_features(enriched: DataFrame, carry: tuple[str, ...] = ()) -> DataFr
          .join(by_day, (F.col("vendor_id") == F.col("_v2")) & (F.col("payment_date") == F.col("_d2")), "left"))
     sd = F.when(F.col("_sd").isNull() | (F.col("_sd") == 0), F.lit(1.0)).otherwise(F.col("_sd"))
     z = F.when(F.col("vendor_id").isNull() | F.col("amount").isNull(), F.lit(0.0)).otherwise(
-        (F.col("amount") - F.col("_mu")).cast("double") / sd)
+        (F.col("amount") * F.col("_n") - F.col("_sum")).cast("double") / F.col("_n") / sd)
     return j.select(
         "payment_id", "vendor_id",
-        amt.alias("amount"),
+        F.coalesce(F.col("amount").cast("double"), F.lit(0.0)).alias("amount"),
         F.coalesce(F.col("days_late"), F.lit(0)).cast("int").alias("days_late"),
         F.when(F.col("is_disputed"), 1).otherwise(0).cast("int").alias("is_disputed_int"),
         F.coalesce(F.col("payment_to_invoice_ratio"), F.lit(1.0)).alias("payment_to_invoice_ratio"),
@@ -104,12 +104,10 @@ def vendor_features(profile: DataFrame, code_map: DataFrame) -> DataFrame:
     """The eight risk-model features per paid vendor, in model order.
 
     A NULL or unmapped category takes code 0; the tier code follows
-    ``encode_credit_tier``. ``code_map`` is small (one row per category) and
-    is broadcast.
+    ``encode_credit_tier``.
     """
     p = profile.where(F.col("vendor_id").isNotNull())
-    j = p.join(F.broadcast(code_map.withColumnRenamed("category", "_cat")),
-               F.col("category") == F.col("_cat"), "left")
+    j = p.join(code_map.withColumnRenamed("category", "_cat"), F.col("category") == F.col("_cat"), "left")
     return j.select(
         "vendor_id",
         F.col("avg_days_late").cast("double").alias("avg_days_late"),

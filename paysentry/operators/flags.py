@@ -124,4 +124,4 @@ def flags_of_type(flags: DataFrame, types=tuple(ANOMALY_TYPES)) -> DataFrame:
 
 def distinct_anomaly_types(flags: DataFrame) -> DataFrame:
     """Sorted distinct non-NULL anomaly types."""
-    return flags.where(F.col("anomaly_type").isNotNull()).select("anomaly_type").distinct()
+    return flags.where(F.col("anomaly_type").isNotNull()).select("anomaly_type").distinct().orderBy("anomaly_type")

@@ -29,7 +29,7 @@ def _dispute_rank(c: Column) -> Column:
 def _stored_order_key(df: DataFrame) -> list[Column]:
     """Ascending key: latest load, larger amount, disputed first, smallest ids and date."""
     return [
-        -F.unix_micros(F.col("loaded_at").cast("timestamp")),
+        F.col("loaded_at").isNull(), -F.unix_micros(F.col("loaded_at").cast("timestamp")),
         F.col("amount").isNull(), -F.col("amount"),
         _dispute_rank(F.col("is_disputed")),
         *_null_last(F.col("invoice_id")),
@@ -41,7 +41,7 @@ def _stored_order_key(df: DataFrame) -> list[Column]:
 def current_payments(payments: DataFrame) -> DataFrame:
     """One current row per payment_id, dropping copies and superseded deliveries.
 
-    The winner is the row with the latest ``loaded_at``; ties go to the larger
+    The winner is the row with the latest ``loaded_at`` (NULL last); ties go to the larger
     amount (NULL last), then disputed before undisputed before NULL, then the
     smallest invoice_id, vendor_id and payment_date (NULLs last). ``replaced``
     counts the other rows of that id.

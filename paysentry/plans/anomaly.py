@@ -113,10 +113,15 @@ def planted_pattern_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pattern_recall(scored: DataFrame, labels: DataFrame) -> DataFrame:
-    """Recall per label pattern and the flagged share of unlabelled rows ('none')."""
+    """Recall per label pattern and the flagged share of unlabelled rows ('none').
+
+    A pattern none of whose payments are scored has planted 0 and recall NULL."""
     lab = labels.select(F.col("payment_id").alias("_lid"), "planted_pattern").dropDuplicates(["_lid"])
     j = scored.select("payment_id", "flagged").join(lab, F.col("payment_id") == F.col("_lid"), "left")
     g = j.groupBy(F.coalesce("planted_pattern", F.lit("none")).alias("planted_pattern")).agg(
         F.count(F.lit(1)).alias("planted"), F.count_if("flagged").alias("caught"))
+    none = labels.sparkSession.createDataFrame([("none",)], "planted_pattern string")
+    patterns = labels.where(F.col("planted_pattern").isNotNull()).select("planted_pattern").union(none).distinct()
+    g = patterns.join(g, "planted_pattern", "left").fillna(0, ["planted", "caught"])
     return g.select("planted_pattern", "planted", "caught",
                     F.when(F.col("planted") > 0, F.col("caught") / F.col("planted")).alias("recall"))

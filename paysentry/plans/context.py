@@ -6,10 +6,8 @@ needs them. The two payment-grain frames most plans read several times
 Parquet tables under the session's shared checkpoint folder: every consumer
 then scans those files instead of recomputing deduplication and joins, and
 the lineage a lost executor would replay stops there. Jobs whose plan
-reads each frame once build their context with ``materialize=False`` (the
-write would only add a job); payments inputs below
-``paysentry.materialize.minBytes`` (default 0: always write) also keep the
-frames lazy.
+reads each frame once build their context with ``materialize=False``, as the
+write would only add a job.
 """
 
 from __future__ import annotations
@@ -24,15 +22,7 @@ from paysentry.operators import flags as fl
 from paysentry.operators import payments as pay
 from paysentry.operators import vendors as ven
 from paysentry.session import new_run_dir
-from paysentry.sources.tables import RAW_TABLES, Tables, table_path
-
-
-def input_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files under ``path`` (0 when it does not exist)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
+from paysentry.sources.tables import RAW_TABLES, Tables
 
 
 class RunContext:
@@ -40,7 +30,7 @@ class RunContext:
 
     def __init__(self, spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                  as_of_ts=DEFAULT_AS_OF_TS, payments: DataFrame | None = None,
-                 materialize: bool | None = None):
+                 materialize: bool = True):
         self.spark = spark
         self.materialize = materialize
         self.root = root
@@ -66,14 +56,8 @@ class RunContext:
         """Current payments in the stored layout (without ``replaced``)."""
         return self.current.drop("replaced")
 
-    def _should_materialize(self) -> bool:
-        if self.materialize is None:
-            limit = int(self.spark.conf.get("paysentry.materialize.minBytes", "0"))
-            self.materialize = input_bytes(self.spark, table_path(self.root, "payments")) >= limit
-        return self.materialize
-
     def _shared(self, df: DataFrame, name: str) -> DataFrame:
-        if not self._should_materialize():
+        if not self.materialize:
             return df
         path = new_run_dir(self.spark, f"stage_{name}")
         df.write.mode("errorifexists").parquet(path)

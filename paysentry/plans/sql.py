@@ -20,7 +20,7 @@ CURRENT_PAYMENTS_CTE = """current_payments AS (
   SELECT payment_id, invoice_id, vendor_id, payment_date, amount, is_disputed, loaded_at, replaced
   FROM (
     SELECT *, COUNT(*) OVER (PARTITION BY payment_id) - 1 AS replaced,
-      ROW_NUMBER() OVER (PARTITION BY payment_id ORDER BY loaded_at DESC, amount DESC NULLS LAST,
+      ROW_NUMBER() OVER (PARTITION BY payment_id ORDER BY loaded_at DESC NULLS LAST, amount DESC NULLS LAST,
         CASE WHEN is_disputed THEN 0 WHEN NOT is_disputed THEN 1 ELSE 2 END,
         invoice_id ASC NULLS LAST, vendor_id ASC NULLS LAST, payment_date ASC NULLS LAST) AS rn
     FROM payments) d
@@ -96,7 +96,7 @@ def base_ctes(as_of: str = "2024-09-30") -> list[str]:
 
 
 FEATURES_CTE = """features AS (
-  SELECT e.payment_id, e.vendor_id, CAST(e.amount AS DOUBLE) AS amount,
+  SELECT e.payment_id, e.vendor_id, COALESCE(CAST(e.amount AS DOUBLE), 0.0) AS amount,
     CAST(COALESCE(e.days_late, 0) AS INTEGER) AS days_late,
     CASE WHEN e.is_disputed THEN 1 ELSE 0 END AS is_disputed_int,
     COALESCE(e.payment_to_invoice_ratio, 1.0) AS payment_to_invoice_ratio,

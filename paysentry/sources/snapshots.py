@@ -1,10 +1,10 @@
 """Writing tables: snapshots published all-or-nothing, appends, replacements.
 
 Parquet has no multi-table transaction, so a refresh writes every table
-under a new snapshot folder and only then moves a small pointer file
-(``_CURRENT``) to it. Readers resolve the pointer, so they see the old
-snapshot or the new one, never a mix. The pointer is written to a temporary
-name and renamed, which is atomic on HDFS-like file systems.
+under a new snapshot folder and only then adds an empty commit file that
+names it. The commit with the highest number is current. Publishing only
+ever creates a file: no moment exists in which an earlier snapshot is hidden,
+and readers see the old snapshot or the new one, never a mix.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-POINTER = "_CURRENT"
+COMMITS = "_commits"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -22,38 +22,6 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p, jvm = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
-def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
-    """Write ``text`` to ``path`` through a temporary file and a rename."""
-    fs, p, jvm = _fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{p.getName()}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    if not fs.rename(tmp, p):
-        raise IOError(f"could not publish {path}")
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p, _ = _fs(spark, path)
     return fs.exists(p)
@@ -74,23 +42,35 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
+def _last_commit(spark: SparkSession, root: str) -> tuple[int, str] | None:
+    """Number and snapshot name of the newest commit under ``root``."""
+    fs, p, _ = _fs(spark, f"{root}/{COMMITS}")
+    if not fs.exists(p):
+        return None
+    names = [st.getPath().getName() for st in fs.listStatus(p)]
+    commits = [n.split("-", 1) for n in names if n[:1].isdigit()]
+    return max(((int(number), name) for number, name in commits), default=None)
+
+
 def current_snapshot(spark: SparkSession, root: str) -> str | None:
     """The published snapshot folder under ``root``, or None before the first publish."""
-    name = read_text(spark, f"{root}/{POINTER}")
-    return f"{root}/{name.strip()}" if name else None
+    last = _last_commit(spark, root)
+    return f"{root}/{last[1]}" if last else None
 
 
 def publish_snapshot(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> str:
-    """Write all tables under a new snapshot folder, then point ``root`` at it.
+    """Write all tables under a new snapshot folder, then commit that folder.
 
-    A failure while writing leaves the pointer, and so the visible snapshot,
-    unchanged; the half-written folder is never referenced.
+    A failure at any point leaves the visible snapshot unchanged; a
+    half-written folder is never referenced.
     """
     name = f"snapshot={uuid.uuid4().hex}"
     folder = f"{root}/{name}"
     for t, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{folder}/{t}.parquet")
-    write_text_atomic(spark, f"{root}/{POINTER}", name)
+    last = _last_commit(spark, root)
+    fs, commit, _ = _fs(spark, f"{root}/{COMMITS}/{last[0] + 1 if last else 1:012d}-{name}")
+    fs.create(commit, False).close()
     return folder
 
 
@@ -109,8 +89,3 @@ def append_rows(df: DataFrame, path: str) -> None:
 def replace_table(df: DataFrame, path: str) -> None:
     """Replace a Parquet table. ``df`` must not read ``path`` itself."""
     df.write.mode("overwrite").parquet(path)
-
-
-def write_csv(df: DataFrame, path: str) -> None:
-    """Export a table as headed CSV files."""
-    df.write.mode("overwrite").option("header", True).csv(path)
