@@ -129,3 +129,24 @@ def vendor_mentions(questions: DataFrame, scored: DataFrame, min_len: int = 4) -
     best = cand.groupBy("question_id").agg(F.min("best").alias("b"))
     return best.select("question_id", F.col("b.vendor_id").alias("vendor_id"),
                        F.col("b.vendor_name").alias("vendor_name"), F.col("b.risk_score").alias("risk_score"))
+
+
+def dormant_bursts(current: DataFrame, silent_days: int = 60, span_days: int = 3, min_payments: int = 5) -> DataFrame:
+    """Vendors paid ``min_payments`` or more times within ``span_days`` after ``silent_days`` or more without a payment.
+
+    Payments are first added up per vendor and day, so the windows hold one
+    row per day at most, however many payments a vendor has. A vendor's first
+    payment day follows no silence and starts no burst.
+    """
+    days = (current.where(F.col("vendor_id").isNotNull() & F.col("payment_date").isNotNull())
+            .groupBy("vendor_id", "payment_date").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total"))
+            .withColumn("day", F.unix_date("payment_date")))
+    by_day = Window.partitionBy("vendor_id").orderBy("day")
+    span = by_day.rangeBetween(0, span_days - 1)
+    seen = days.select(
+        "vendor_id", F.col("payment_date").alias("burst_start"),
+        F.lag("payment_date").over(by_day).alias("previous_payment_date"),
+        (F.col("day") - F.lag("day").over(by_day)).alias("silent_days"),
+        F.sum("n").over(span).alias("n_payments"),
+        F.sum("total").over(span).cast("decimal(22,2)").alias("total_amount"))
+    return seen.where((F.col("silent_days") >= silent_days) & (F.col("n_payments") >= min_payments))

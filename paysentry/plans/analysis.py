@@ -91,3 +91,20 @@ SELECT question_id, vendor_id, vendor_name, risk_score FROM (
    AND EXISTS (SELECT 1 FROM unnest(string_split(lower(r.vendor_name), '-')) t(p)
                WHERE length(p) > 3 AND contains(lower(q.question), p))) m
 WHERE rn = 1""")
+
+
+def dormant_vendor_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendors silent for 60 days or more that then get five or more payments within three days."""
+    return an.dormant_bursts(context(spark, tables_dir, materialize=False).current_rows)
+
+
+DORMANT_VENDOR_BURSTS_SQL = with_ctes(*base_ctes()[:1], """days AS (
+  SELECT vendor_id, payment_date, COUNT(*) AS n, SUM(amount) AS total,
+    LAG(payment_date) OVER (PARTITION BY vendor_id ORDER BY payment_date) AS before
+  FROM current_payments WHERE vendor_id IS NOT NULL AND payment_date IS NOT NULL GROUP BY vendor_id, payment_date)""",
+                                      body="""
+SELECT d.vendor_id, d.payment_date AS burst_start, d.before AS previous_payment_date,
+  CAST(d.payment_date - d.before AS INTEGER) AS silent_days, CAST(SUM(e.n) AS BIGINT) AS n_payments,
+  CAST(SUM(e.total) AS DECIMAL(22,2)) AS total_amount
+FROM days d JOIN days e ON e.vendor_id = d.vendor_id AND e.payment_date - d.payment_date BETWEEN 0 AND 2
+WHERE d.payment_date - d.before >= 60 GROUP BY ALL HAVING SUM(e.n) >= 5""")

@@ -8,6 +8,7 @@ scoring job finds the model its training job saved.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,12 +30,13 @@ def model_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
     return work_dir(spark, "models", dataset_tag(tables_dir), name)
 
 
-def record_metrics(spark: SparkSession, run: str, model: str, values: dict) -> DataFrame:
-    """Append one (run, model, key, value) row per parameter or metric."""
-    rows = [(run, model, k, str(v)) for k, v in values.items()]
-    df = spark.createDataFrame(rows, "run string, model string, key string, value string")
-    snapshots.append_rows(df, work_dir(spark, "run_metrics"))
-    return df
+def record_fit(spark: SparkSession, path: str, parameters: dict, metrics: dict) -> None:
+    """Keep a fit's parameters and metrics beside its model, and append them to the history of all fits."""
+    rows = [(k, str(v), None) for k, v in parameters.items()] + [(k, None, float(v)) for k, v in metrics.items()]
+    record = spark.createDataFrame(rows, "key string, parameter string, metric double").coalesce(1)
+    snapshots.append_rows(record.withColumns({"run": F.lit(uuid.uuid4().hex), "model_path": F.lit(path)}),
+                          work_dir(spark, "run_metrics"))
+    snapshots.replace_table(record, f"{path}/fit_record")
 
 
 def train_anomaly_model(spark: SparkSession, ctx: RunContext, path: str, num_trees: int = 100,
@@ -47,8 +49,10 @@ def train_anomaly_model(spark: SparkSession, ctx: RunContext, path: str, num_tre
     scored = model.score(feats).persist()
     summary = scored.agg(F.count(F.lit(1)).alias("n"), F.count_if("flagged").alias("k")).first()
     rate = round(summary["k"] / summary["n"], 4) if summary["n"] else 0.0
-    record_metrics(spark, uuid.uuid4().hex, "payment_anomaly",
-                   {**model.params, "cutoff": model.cutoff, "n_flagged": summary["k"], "flag_rate": rate})
+    record_fit(spark, path,
+               {"model": "isolation_forest", "contamination": contamination, "n_estimators": num_trees,
+                "random_state": seed, "features": json.dumps(PAYMENT_FEATURES), "n_samples": summary["n"]},
+               {"cut_off": model.cutoff, "n_flagged": summary["k"], "flag_rate": rate})
     return model, scored
 
 
@@ -59,6 +63,14 @@ def anomaly_model_train(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("payment_id", "anomaly_score", "flagged")
 
 
+def anomaly_model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parameters and metrics of the last anomaly model fit, one row per key; fits a model if there is none."""
+    path = model_dir(spark, tables_dir, "anomaly")
+    if not snapshots.exists(spark, f"{path}/fit_record"):
+        train_anomaly_model(spark, context(spark, tables_dir), path)
+    return spark.read.parquet(f"{path}/fit_record")
+
+
 def load_or_train(spark: SparkSession, tables_dir: str, ctx: RunContext) -> IsolationForestModel:
     path = model_dir(spark, tables_dir, "anomaly")
     if snapshots.exists(spark, f"{path}/metadata"):
