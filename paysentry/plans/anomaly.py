@@ -19,7 +19,7 @@ from paysentry.functions.columns import PAYMENT_FEATURES, anomaly_type, lit_ts
 from paysentry.models.isolation_forest import IsolationForest, IsolationForestModel
 from paysentry.operators import flags as fl
 from paysentry.plans.context import RunContext
-from paysentry.plans.core import context
+from paysentry.plans.core import context, marts_dir
 from paysentry.session import dataset_tag, work_dir
 from paysentry.sources import snapshots
 
@@ -96,24 +96,27 @@ def score_payments(model: IsolationForestModel, features_full: DataFrame, run_ts
         ts.alias("flagged_at"), F.col("anomaly_score").alias("raw_score"), "flagged")
 
 
+def publish_flags(ctx: RunContext, marts: str, run_ts=None) -> DataFrame:
+    """Score every current payment and publish the flags with each vendor's highest score; returns the flags."""
+    spark = ctx.spark
+    model = load_or_train(spark, ctx.root, ctx)
+    scored = score_payments(model, ctx.payment_features_full, run_ts or dt.datetime.now().replace(microsecond=0))
+    scored = scored.persist()
+    snapshots.publish_snapshot(spark, f"{marts}/flags", {
+        "payment_anomaly_flags": scored.where("flagged").select(*FLAG_TABLE_COLUMNS),
+        "vendor_worst_anomaly": fl.worst_anomaly(ctx.t.vendor_master, scored)})
+    scored.unpersist()
+    return snapshots.read_snapshot_table(spark, f"{marts}/flags", "payment_anomaly_flags")
+
+
 def payment_anomaly_scoring(spark: SparkSession, tables_dir: str, run_ts=None,
                             out_dir: str | None = None) -> DataFrame:
     """Score every current payment with the saved model; replace the flags table.
 
     Also stores each vendor's highest anomaly score over all its payments.
-    Returns the flags table as written.
+    Returns the flags table as published.
     """
-    ctx = context(spark, tables_dir)
-    model = load_or_train(spark, tables_dir, ctx)
-    scored = score_payments(model, ctx.payment_features_full, run_ts or dt.datetime.now().replace(microsecond=0))
-    scored = scored.persist()
-    out = out_dir or work_dir(spark, "marts", dataset_tag(tables_dir))
-    flags = scored.where("flagged").select(*FLAG_TABLE_COLUMNS)
-    snapshots.replace_table(flags, f"{out}/payment_anomaly_flags")
-    worst = fl.worst_anomaly(ctx.t.vendor_master, scored)
-    snapshots.replace_table(worst, f"{out}/vendor_worst_anomaly")
-    scored.unpersist()
-    return spark.read.parquet(f"{out}/payment_anomaly_flags")
+    return publish_flags(context(spark, tables_dir), out_dir or marts_dir(spark, tables_dir), run_ts)
 
 
 def planted_pattern_recall(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,11 +8,13 @@ raw tables, for tests.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paysentry.operators import features as feat
 from paysentry.plans.context import RunContext
 from paysentry.plans.sql import (FEATURES_CTE, base_ctes, flag_ctes, with_ctes)
-from paysentry.session import apply_defaults
+from paysentry.session import apply_defaults, dataset_tag, work_dir
+from paysentry.sources import snapshots
 
 
 def context(spark: SparkSession, tables_dir: str, **kw) -> RunContext:
@@ -59,25 +61,34 @@ SELECT s.vendor_id, s.payment_count, s.avg_days_late, s.dispute_rate, s.stddev_p
 FROM stats s LEFT JOIN vendor_master v ON s.vendor_id = v.vendor_id""")
 
 
+def marts_dir(spark: SparkSession, tables_dir: str) -> str:
+    """Where the marts of a tables folder are published: ``summary`` holds the vendor summary, ``flags`` the payment flags."""
+    return work_dir(spark, "marts", dataset_tag(tables_dir))
+
+
+def publish_summary(ctx: RunContext, marts: str, summary: DataFrame) -> DataFrame:
+    """Publish the next version of the vendor summary; returns it as published."""
+    snapshots.publish_snapshot(ctx.spark, f"{marts}/summary", {"vendor_risk_summary": summary})
+    return snapshots.read_snapshot_table(ctx.spark, f"{marts}/summary", "vendor_risk_summary")
+
+
+def rebuild_marts(ctx: RunContext, marts: str) -> DataFrame:
+    """Publish empty payment flags and a summary without scores; returns the summary."""
+    empty_flags = ctx.rule_flags.limit(0).withColumn("flagged_at", F.lit(None).cast("timestamp_ntz"))
+    snapshots.publish_snapshot(ctx.spark, f"{marts}/flags", {"payment_anomaly_flags": empty_flags})
+    return publish_summary(ctx, marts, ctx.summary)
+
+
 def transform_marts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The vendor risk summary mart: every vendor, its statistics, empty model columns.
 
     Replaces the summary table and writes a zero-row anomaly flags table with
-    its final column types, both published together as one snapshot under
-    ``out_dir`` (default: the work folder for these tables); returns the
-    summary as published.
+    its final column types, under ``out_dir`` (default: the marts of these
+    tables). Scoring and explanation later publish new versions of the same
+    two tables. Returns the summary as published.
     """
-    from pyspark.sql import functions as F
-
-    from paysentry.session import dataset_tag, work_dir
-    from paysentry.sources import snapshots
-
     ctx = context(spark, tables_dir, materialize=False)
-    root = out_dir or work_dir(spark, "marts", dataset_tag(tables_dir), "transform")
-    empty_flags = ctx.rule_flags.limit(0).withColumn("flagged_at", F.lit(None).cast("timestamp_ntz"))
-    snapshots.publish_snapshot(spark, root, {"vendor_risk_summary": ctx.summary,
-                                             "payment_anomaly_flags": empty_flags})
-    return snapshots.read_snapshot_table(spark, root, "vendor_risk_summary")
+    return rebuild_marts(ctx, out_dir or marts_dir(spark, tables_dir))
 
 
 TRANSFORM_MARTS_SQL = with_ctes(*base_ctes()[:4], body="""
