@@ -19,6 +19,9 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Query parameters that only tell where a visitor came from.
 TRACKING = "(?:utm_[a-z]+|fbclid|gclid|ref)=[^&]*"
 
+#: Up to so many rules go into the plan itself; more are joined.
+INLINE_RULES = 50
+
 
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?``, ``#`` or the end, A-Z lower-cased; without ``://`` empty."""
@@ -52,7 +55,15 @@ def link_edges(pages: DataFrame) -> DataFrame:
 def matched_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """Add the longest fitting rule of each page as rule and action; of equally long ones, one that allows.
 
-    Hosts are matched once each and joined back, so a host with any number of pages costs one match."""
+    Up to INLINE_RULES rules are compared with each page where it lies. Of more rules, those of each host are looked up once
+    and joined to its pages, so a host with any number of pages costs one match."""
+    def fits_host(rule_host: Column) -> Column:
+        return F.endswith(F.concat(F.lit("."), "host"), F.concat(F.lit("."), rule_host))
+
+    few = rules.select("rule_host", "rule_path", "action").limit(INLINE_RULES + 1).collect()
+    if 0 < len(few) <= INLINE_RULES:
+        every = F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in rule.asDict().items()]) for rule in few])
+        return longest_rule(pages.withColumn("rules", F.filter(every, lambda r: fits_host(r["rule_host"]))))
     by_host = rules.groupBy("rule_host").agg(F.collect_list(F.struct("rule_path", "action")).alias("paths"))
     labels = F.split("host", "\\.")
     suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(
@@ -60,11 +71,16 @@ def matched_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     hosts = (pages.select("host").distinct().withColumn("rule_host", F.explode(suffixes)).join(by_host, "rule_host")
              .select("host", F.explode("paths").alias("p"), "rule_host").groupBy("host")
              .agg(F.collect_list(F.struct("rule_host", "p.rule_path", "p.action")).alias("rules")))
+    return longest_rule(pages.join(hosts, "host", "left"))
+
+
+def longest_rule(pages: DataFrame) -> DataFrame:
+    """Replace ``rules``, the rules for each page's host, by rule and action of the longest whose path fits."""
     fitting = F.filter("rules", lambda r: F.startswith(F.col("path"), r["rule_path"]))
     longest = F.array_max(F.transform(fitting, lambda r: F.struct(
         (F.length(r["rule_host"]) + F.length(r["rule_path"])).alias("size"), (r["action"] == "allow").alias("allows"),
         F.concat(r["rule_host"], r["rule_path"]).alias("rule"))))
-    return (pages.join(hosts, "host", "left").withColumn("longest", longest).drop("rules")
+    return (pages.withColumn("longest", longest).drop("rules")
             .withColumns({"rule": F.col("longest.rule"), "action": F.when(F.col("longest.allows"), "allow")
                          .when(F.col("longest").isNotNull(), "block")}).drop("longest"))
 

@@ -123,7 +123,9 @@ def test_quality_rejects_markup_remains(spark):
     assert {r.doc_id for r in found if not r.kept} == {99}
 
 
-def test_url_rules_reach_aliases(spark):
+@pytest.mark.parametrize("inline", [200, 0])
+def test_url_rules_reach_aliases(spark, monkeypatch, inline):
+    monkeypatch.setattr("paysentry.llm.url_rules.INLINE_RULES", inline)
     pages = [(1, "https://Shop.Example.com/de/x", None), (2, "http://other.net/a", "<link rel='canonical' href='https://shop.example"
               ".com/de/x'>"), (3, "http://other.net/a#top", ""), (4, "nonsense", ""), (5, None, None),
              (6, "http://free.org/b?q=1", "<meta http-equiv=refresh content='0; url=http://shop.example.com/de/y'>"),
