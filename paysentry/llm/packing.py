@@ -9,7 +9,9 @@ Each pattern then stands for a run of pieces of its lengths, and every piece fin
 from __future__ import annotations
 
 import base64
+import json
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 
@@ -22,6 +24,8 @@ from paysentry.llm.storage import map_arrow, settle
 
 #: How byte_bpe_50k splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The fast encoder overflows its stack on runs of about a million white-space characters; runs from here on go the other way.
+LONG_SPACE = 100_000
 #: Parts in which pieces of one length are ranked.
 BUCKETS = 64
 
@@ -98,17 +102,38 @@ def pack_lengths(histogram: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
     return out + [packed for kept in bins.values() for packed in kept]
 
 
-def _pieces(ranks, size: int, end_id: int, with_ids: bool):
-    def run(batches):
-        import tiktoken
+def _encoder(ranks: bytes, tokenizer: str):
+    """Function from a text to its ids, those of ``tokenizer``.
+
+    The ranks hold the same vocabulary and encode several times faster. They know no added tokens such as ``<|endoftext|>``,
+    so texts with one, and those with very long white space, are encoded by the tokenizer itself."""
+    import tiktoken
+    import tokenizers
+
+    merges = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
+    fast = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+    added = [token["content"] for token in json.loads(tokenizer)["added_tokens"]]
+    long_space = re.compile(rf"\s{{{LONG_SPACE}}}")
+    whole = None
+
+    def encode(text: str) -> list[int]:
+        nonlocal whole
+        if not any(token in text for token in added) and (len(text) < LONG_SPACE or not long_space.search(text)):
+            return fast.encode_ordinary(text)
+        whole = whole or tokenizers.Tokenizer.from_str(tokenizer)
+        return whole.encode(text, add_special_tokens=False).ids
 
-        merges = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.value.splitlines())}
-        encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+    return encode
+
+
+def _pieces(vocabulary, size: int, end_id: int, with_ids: bool):
+    def run(batches):
+        encode = _encoder(*vocabulary.value)
         for batch in batches:
             names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
             rows: dict[str, list] = {n: [] for n in names}
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.array(encoding.encode_ordinary(text or "") + [end_id], dtype="<u4")
+                ids = np.array(encode(text or "") + [end_id], dtype="<u4")
                 cuts = [0, *range(len(ids) % size or size, len(ids) + 1, size)]
                 for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     data = ids[a:b].tobytes()
@@ -141,18 +166,19 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, id_col: str = "doc_i
 
     Returns a row per piece: doc_id, piece, start, length, ids_crc32, ids (little-endian 32-bit; null unless ``with_ids``),
     sequence_id and offset. A document is its tokens and ``end_id``; a null text has the latter only. Longer documents are
-    cut into whole sequences, and what is over comes first. Repeated rows are packed as often as they occur. The strings of
-    special tokens count as ordinary text. Columns other than the two named ones are ignored; no documents give no rows.
+    cut into whole sequences, and what is over comes first. Repeated rows are packed as often as they occur. The string of
+    an added token such as ``<|endoftext|>`` is that one token. Columns other than the two named ones are ignored; no documents give no rows.
 
-    tokenizer_dir holds ``byte_bpe_50k.tiktoken`` and defaults to the environment variable TOKENIZER_DIR; the driver reads
-    the file and sends it to the executors. Only the histogram of lengths and its patterns meet on the driver, whatever the
+    tokenizer_dir holds ``byte_bpe_50k.json`` and ``byte_bpe_50k.tiktoken`` and defaults to the environment variable
+    TOKENIZER_DIR; the driver reads the files and sends them to the executors. Only the histogram of lengths and its patterns meet on the driver, whatever the
     number of documents.
     """
     spark = docs.sparkSession
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
-        ranks = spark.sparkContext.broadcast(file.read())
+    stem = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    with open(f"{stem}.tiktoken", "rb") as ranks, open(f"{stem}.json", encoding="utf-8") as tokenizer:
+        vocabulary = spark.sparkContext.broadcast((ranks.read(), tokenizer.read()))
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    pieces = settle(map_arrow(docs, _pieces(ranks, size, end_id, with_ids), "doc_id long, piece int, start long, length long, "
+    pieces = settle(map_arrow(docs, _pieces(vocabulary, size, end_id, with_ids), "doc_id long, piece int, start long, length long, "
                                                                             "ids_crc32 long, ids binary"))
     bucket = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(BUCKETS))
     counts = pieces.groupBy("length", bucket.alias("bucket")).count()

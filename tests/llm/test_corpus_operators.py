@@ -145,7 +145,6 @@ def test_pack(docs, rows):
     import tokenizers
 
     tokenizer = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     found = pack(docs).toPandas().sort_values(["doc_id", "piece"])
     for i, text, *_ in rows:
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
@@ -163,6 +162,19 @@ def test_pack(docs, rows):
     assert found.sequence_id.nunique() <= least + 1
 
 
+def test_pack_encodes_added_tokens_and_long_white_space(spark):
+    import tokenizers
+
+    tokenizer = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    # Made up for the test: a stray end mark, and white space as damaged files have it.
+    texts = ["one <|endoftext|> two", "<|endoftext|>", "a" + " " * 1_200_000 + "b", "a" + "\n" * 1_200_000]
+    found = pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).toPandas()
+    for i, text in enumerate(texts):
+        own = found[found.doc_id == i].sort_values("piece")
+        ids = tokenizer.encode(text, add_special_tokens=False).ids + [2]
+        assert b"".join(own.ids) == np.array(ids, "<u4").tobytes()
+
+
 def test_mix(docs, rows):
     found = mix(docs, cyclic_weights(docs)).toPandas()
     assert len(found) == len(rows) and (found.taken <= 3 * found["size"]).all()
