@@ -22,16 +22,21 @@ from paysentry.llm.url_rules import host_of
 #: Elements whose content is never main text.
 DROPPED = {"script", "style", "noscript", "template", "head", "title", "nav", "footer", "aside", "form", "button", "select",
            "textarea", "iframe", "svg", "object", "dialog", "menu"}
-#: Words in a class, id or role that mark an element as something else than main text.
-MARKS = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsored|promo|banner|cookies?|consent|notice|newsletter|"
+#: Whole names in a class, id or role that mark an element as something else than main text. Parts of names don't: a page of
+#: class ``no-sidebar`` is no sidebar.
+MARKS = re.compile(r"(?:^|\s)(?:ads?|adverts?|advertisement|sponsored|promo|banner|cookies?|consent|notice|newsletter|"
                    r"subscribe|popup|modal|sidebar|menu|navbar|navigation|breadcrumbs?|comments?|disqus|share|social|related|"
-                   r"complementary|contentinfo)(?:$|[\s_-])", re.I)
+                   r"complementary|contentinfo|hidden|cookie-(?:banner|consent|notice)|(?:main|nav|site)-menu|"
+                   r"(?:left|right)-sidebar|comments-area|disqus_thread|related-posts|(?:share|social)-(?:buttons|links))(?:$|\s)",
+                   re.I)
+#: Elements that no class drops, nor the elements around them.
+KEPT = {"html", "body", "main", "article"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "dfn", "em", "font", "i", "ins", "kbd", "mark", "q", "s",
           "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "del"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(?:script|style)\b.*?(?:</(?:script|style)\s*>|$)|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|"
                    r"'[^']*'|[^'\">])*)(?:>|$)|<[!?/][^>]*(?:>|$)", re.S | re.I)
-ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+ATTRIBUTE = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.I)
 #: A run of so many words on so many different pages of a host is the site's own.
 RUN_WORDS, RUN_PAGES = 8, 3
@@ -39,22 +44,34 @@ RUN_WORDS, RUN_PAGES = 8, 3
 GROUP_BYTES = 16 << 20
 
 
+def _marked(around: list | None) -> bool:
+    """Whether any of the marked elements around a text still counts."""
+    while around:
+        if around[0]:
+            return True
+        around = around[1]
+    return False
+
+
 def blocks(page: str) -> tuple[list[str], list[str]]:
     """Texts of the blocks inside marked articles, and of those outside; menus, scripts and so on are in neither."""
-    found: tuple[list[str], list[str]] = ([], [])
-    text: list[str] = []
-    open_tags: list[tuple[str, bool, bool]] = [("", False, False)]  # name, dropped, in an article
+    read: list[tuple[bool, list[tuple[list, str]]]] = []  # of each block, whether it is in an article, and its texts
+    text: list[tuple[list, str]] = []
+    # Name, dropped, in an article, and the marked elements around: [marked, the next one further out]. Whether a marked
+    # element holds an article shows only later, so its text is read and dropped at the end.
+    free: list = [False, None]
+    open_tags: list[tuple[str, bool, bool, list]] = [("", False, False, free)]
     at = 0
 
     def close():
-        joined = " ".join(html.unescape("".join(text)).split())
-        text.clear()
-        if joined:
-            found[not open_tags[-1][2]].append(joined)
+        nonlocal text
+        if text:
+            read.append((open_tags[-1][2], text))
+            text = []
 
     for tag in TOKEN.finditer(page):
         if not open_tags[-1][1]:
-            text.append(page[at: tag.start()])
+            text.append((open_tags[-1][3], page[at: tag.start()]))
         at = tag.end()
         name = (tag[2] or "").lower()
         if not name:
@@ -67,17 +84,28 @@ def blocks(page: str) -> tuple[list[str], list[str]]:
                     del open_tags[i:]
                     break
         elif name not in VOID and not tag[3].endswith("/"):
-            _, dropped, main = open_tags[-1]
+            _, dropped, main, around = open_tags[-1]
             marks = " ".join("".join(m) for m in ATTRIBUTE.findall(tag[3])) if tag[3] else ""
             # A header belongs to the site unless it heads the article.
-            dropped = (dropped or name in DROPPED or name == "header" and not main or bool(marks and MARKS.search(marks))
-                       or bool(tag[3] and HIDDEN.search(tag[3])))
+            dropped = (dropped or name in DROPPED or name == "header" and not main
+                       or bool(tag[3] and HIDDEN.search(tag[3]) and HIDDEN.search(ATTRIBUTE.sub("", tag[3]))))
+            if name in KEPT:
+                holder = around if not dropped else None
+                while holder and holder is not free:
+                    holder[0], holder[1], holder = False, free, holder[1]
+            elif marks and MARKS.search(marks):
+                around = [True, around]
             if name == "p" and open_tags[-1][0] == "p":
                 open_tags.pop()
-            open_tags.append((name, dropped, main or name in ("article", "main") or "role=\"main\"" in tag[3]))
+            open_tags.append((name, dropped, main or name in ("article", "main") or "role=\"main\"" in tag[3], around))
     if not open_tags[-1][1]:
-        text.append(page[at:])
+        text.append((open_tags[-1][3], page[at:]))
     close()
+    found: tuple[list[str], list[str]] = ([], [])
+    for main, texts in read:
+        joined = " ".join(html.unescape("".join(t for around, t in texts if not _marked(around))).split())
+        if joined:
+            found[not main].append(joined)
     return found
 
 

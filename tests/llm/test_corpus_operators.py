@@ -13,7 +13,7 @@ import pytest
 from paysentry.llm.components import connected_components
 from paysentry.llm.fingerprints import fingerprint_neighbours
 from paysentry.llm.licences import TEMPLATES, find_licences
-from paysentry.llm.main_text import main_text
+from paysentry.llm.main_text import blocks, main_text
 from paysentry.llm.mixing import cyclic_weights, mix
 from paysentry.llm.ngram_join import near_duplicates
 from paysentry.llm.packing import pack
@@ -215,6 +215,16 @@ def test_main_text(spark):
     assert found == {1: "T & U one two three", 9: ""} | {i: f"own{i} text" for i in range(2, 7)}
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='home no-sidebar'><p>text</p></body>", "<body class='menu sidebar hidden'><p>text</p></body>",
+    "<div class='has-comments'><p>text</p></div>", "<div class=menu-open><article class=related>text</article></div>",
+    "<div class='sidebar'><div id=menu><main>text</main></div></div><div class='sidebar'>no</div>",
+    "<article>text<div class='big comments'>no<p>no</div></article>", "<p>text <span class=ad>no</span></p>"])
+def test_classes_drop_no_main_text(page):
+    inside, outside = blocks(page)
+    assert inside + outside == ["text"]
+
+
 def test_sharding_moves_few_documents(docs, rows):
     names = [f"n{i}" for i in range(8)]
     before, after = slot_owners(names), slot_owners(names[:-1])
