@@ -1,9 +1,8 @@
 """Main text of web pages, without what a site repeats around it.
 
 Markup tells part of the answer: scripts, menus, forms and the like are dropped, and a marked article is the main text. What
-no markup explains is judged against the other pages of its host. Their remaining texts are put end to end and their positions
-sorted by what follows, as in a suffix array; runs of words that stand on several pages are the site's own and go, runs
-that only one page has stay.
+no markup explains is judged against all other pages of its host: runs of words that stand on several of them are the site's own
+and go, the others stay.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from paysentry.llm.storage import map_arrow, settle
 from paysentry.llm.url_rules import host_of
+from paysentry.llm.words import word_blocks
 
 #: Elements whose content is never main text.
 DROPPED = {"script", "style", "noscript", "template", "head", "title", "nav", "footer", "aside", "form", "button", "select",
@@ -27,8 +27,8 @@ DROPPED = {"script", "style", "noscript", "template", "head", "title", "nav", "f
 MARKS = re.compile(r"(?:^|\s)(?:ads?|adverts?|advertisement|sponsored|promo|banner|cookies?|consent|notice|newsletter|"
                    r"subscribe|popup|modal|sidebar|menu|navbar|navigation|breadcrumbs?|comments?|disqus|share|social|related|"
                    r"complementary|contentinfo|hidden|cookie-(?:banner|consent|notice)|(?:main|nav|site)-menu|"
-                   r"(?:left|right)-sidebar|comments-area|disqus_thread|related-posts|(?:share|social)-(?:buttons|links))(?:$|\s)",
-                   re.I)
+                   r"(?:left|right)-sidebar|comments-area|disqus_thread|related-posts|"
+                   r"(?:share|social)-(?:buttons|links))(?:$|\s)", re.I)
 #: Elements that no class drops, nor the elements around them.
 KEPT = {"html", "body", "main", "article"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "dfn", "em", "font", "i", "ins", "kbd", "mark", "q", "s",
@@ -40,8 +40,6 @@ ATTRIBUTE = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^'
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.I)
 #: A run of so many words on so many different pages of a host is the site's own.
 RUN_WORDS, RUN_PAGES = 8, 3
-#: Bytes of pages of one host that are compared at once.
-GROUP_BYTES = 16 << 20
 
 
 def _marked(around: list | None) -> bool:
@@ -115,45 +113,43 @@ def _parse(batches):
         for page in batch.column("html").to_pylist():
             a, b = blocks(page or "")
             inside.append(" ".join(a))
-            outside.append(b)
+            outside.append(" ".join(b))
         yield pa.RecordBatch.from_arrays(
             [*(batch.column(c) for c in ("page_id", "url", "host")), pa.array(inside, pa.string()),
-             pa.array(outside, pa.list_(pa.string()))], names=["page_id", "url", "host", "text", "rest"])
-
-
-def repeated_words(pages: list[list[str]]) -> list[np.ndarray]:
-    """For each page's words, whether they lie in a run of RUN_WORDS words that RUN_PAGES or more different pages have."""
-    sizes = np.array([len(p) for p in pages])
-    owner = np.repeat(np.arange(len(pages)), sizes)
-    ids: dict[str, int] = {}
-    rank = np.array([ids.setdefault(w, len(ids)) for p in pages for w in p], np.int64)
-    covered = np.zeros(len(rank) + 1, np.int64)
-    if len(rank) >= RUN_WORDS:
-        # Double the number of following words by which positions are ranked.
-        length = 1
-        while length < RUN_WORDS:
-            step = min(length, RUN_WORDS - length)
-            pair = rank[:-step] * (int(rank.max()) + 1) + rank[step:]
-            rank, length = np.unique(pair, return_inverse=True)[1], length + step
-        at = np.flatnonzero(owner[: len(rank)] == owner[RUN_WORDS - 1:])
-        # Copies of a page are one page.
-        same: dict[tuple, int] = {}
-        page = np.array([same.setdefault(tuple(p), i) for i, p in enumerate(pages)])[owner[at]]
-        pairs = np.unique(np.stack([rank[at], page], axis=1), axis=0) if len(at) else np.zeros((0, 2), np.int64)
-        often = np.bincount(pairs[:, 0], minlength=int(rank.max()) + 1) >= RUN_PAGES
-        starts = at[often[rank[at]]]
-        covered[starts] += 1
-        covered[starts + RUN_WORDS] -= 1
-    return np.split(np.cumsum(covered[:-1]) > 0, np.cumsum(sizes)[:-1])
-
-
-def _judge(table: pa.Table) -> pa.Table:
-    texts = table["text"].to_pylist()
-    pages = [" ".join(p).split() for p in table["rest"].to_pylist()]
-    for row, gone in enumerate(repeated_words(pages)):
-        if not texts[row]:
-            texts[row] = " ".join(w for w, g in zip(pages[row], gone) if not g)
-    return pa.table([table["page_id"], table["url"], pa.array(texts, pa.string())], names=["page_id", "url", "text"])
+             pa.array(outside, pa.string())], names=["page_id", "url", "host", "text", "rest"])
+
+
+def _runs(batches):
+    """Every run of RUN_WORDS words in ``rest``: host, the words' hash as a whole, the run's hash and its first word."""
+    for batch in batches:
+        for block in word_blocks(batch.column("rest")):
+            at, hashes = block.windows(RUN_WORDS)
+            owner = np.searchsorted(block.first, at, side="right") - 1
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("host").take(pa.array(owner + block.rows.start)), pa.array(block.whole().view(np.int64)[owner]),
+                 pa.array(hashes.view(np.int64)), pa.array(at - block.first[owner])], names=["host", "words", "run", "at"])
+
+
+def _name_words(batches):
+    """Add the hash of the words of ``rest``."""
+    for batch in batches:
+        words = [block.whole().view(np.int64) for block in word_blocks(batch.column("rest"))]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(words) if words else [], pa.int64())],
+                                         names=[*batch.schema.names, "words"])
+
+
+def _without_runs(batches):
+    for batch in batches:
+        texts = []
+        for rest, starts in zip(batch.column("rest").to_pylist(), batch.column("starts").to_pylist()):
+            words = rest.split(" ")
+            gone = np.zeros(len(words) + 1, np.int64)
+            starts = np.array(starts or [], np.int64)
+            gone[starts] += 1
+            gone[starts + RUN_WORDS] -= 1
+            texts.append(" ".join(w for w, g in zip(words, np.cumsum(gone)) if not g))
+        yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
+                                         names=["page_id", "url", "text"])
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -161,21 +157,26 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     pages: page_id, url and html; other columns are ignored. Character references are decoded, white space within a block
     becomes one space, and blocks are joined by one space. The text of a marked article is kept whole, also where other pages
-    have the same. Pages without one keep what their host doesn't repeat. A null page is empty; pages without a host are
-    compared with one another. Every row gives one row; no pages give no rows.
-
-    A host with many pages is compared in groups of some megabytes; what a site repeats on every page shows in each of them.
+    have the same. Pages without one lose the runs of RUN_WORDS words that RUN_PAGES or more different pages of their host have
+    outside articles; copies of a page are one page. A null page is empty; pages without a host are compared with one another.
+    Every row gives one row; no pages give no rows.
     """
     pages = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
-    parsed = map_arrow(pages, _parse, "page_id long, url string, host string, text string, rest array<string>")
-    # Only pages with text outside an article need their neighbours.
-    sizes = settle(pages.groupBy("host").agg(F.sum(F.octet_length("html")).alias("bytes"))
-                   .select("host", F.ceil(F.col("bytes") / GROUP_BYTES).alias("parts")).where("parts > 1"))
-    whole = parsed.where(F.size("rest") == 0).select("page_id", "url", "text")
-    rest = parsed.where(F.size("rest") > 0).join(sizes, "host", "left")
-    part = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("parts", F.lit(1)))
-    judged = rest.withColumn("part", part).select("page_id", "url", "text", "rest", "host", "part").groupBy(
-        "host", "part").applyInArrow(_judge, "page_id long, url string, text string")
+    parsed = map_arrow(pages, _parse, "page_id long, url string, host string, text string, rest string")
+    outside = parsed.where("rest <> ''").selectExpr("page_id", "url", "host", "text = '' as unmarked", "rest")
+    outside = settle(map_arrow(outside, _name_words, "page_id long, url string, host string, unmarked boolean, rest string, "
+                                                     "words long"))
+    # Only pages without an article need their neighbours.
+    unmarked = outside.where("unmarked")
+    neighbours = outside.join(unmarked.select("host").distinct(), "host", "left_semi")
+    run_schema = "host string, words long, run long, at long"
+    repeated = (map_arrow(neighbours.select("host", "rest"), _runs, run_schema).groupBy("host", "run")
+                .agg(F.count_distinct("words").alias("pages")).where(F.col("pages") >= RUN_PAGES).select("host", "run"))
+    own = map_arrow(unmarked.dropDuplicates(["host", "words"]).select("host", "rest"), _runs, run_schema)
+    starts = own.join(repeated, ["host", "run"]).groupBy("host", "words").agg(F.collect_list("at").alias("starts"))
+    judged = map_arrow(unmarked.join(starts, ["host", "words"], "left").select("page_id", "url", "rest", "starts"), _without_runs,
+                       "page_id long, url string, text string")
+    whole = parsed.where("text <> '' or rest = ''").select("page_id", "url", "text")
     return whole.union(judged).withColumn("n_chars", F.length("text").cast("long"))
 
 

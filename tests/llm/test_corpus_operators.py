@@ -225,6 +225,14 @@ def test_classes_drop_no_main_text(page):
     assert inside + outside == ["text"]
 
 
+def test_what_few_pages_of_a_large_host_repeat_is_found(spark):
+    menu = "Home News Sport Weather Travel Food Music Archive Contact"
+    filler = "<!--" + "x" * 500_000 + "-->"  # many megabytes of pages, of which three have the menu
+    pages = [(i, f"http://c.d/{i}", f"<div>{menu if i % 40 == 0 else ''}</div><p>own{i} text</p>{filler}") for i in range(120)]
+    found = main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"own{i} text" for i in range(120)}
+
+
 def test_sharding_moves_few_documents(docs, rows):
     names = [f"n{i}" for i in range(8)]
     before, after = slot_owners(names), slot_owners(names[:-1])
