@@ -2,7 +2,7 @@
 
 Rules name a host and the start of a path. Pages that no rule names take the verdict of their aliases: pages that
 redirect to each other, name the same canonical link or differ only in scheme, ``www.``, fragment or tracking parameters
-are one group, found as connected components.
+are one group, found as connected components. The rules also hold for addresses that are only linked to.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysentry.llm.components import connected_components
+from paysentry.llm.storage import settle
 
 #: (action, host, path start) of the rules that page filtering uses when none are given.
 DEFAULT_RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
@@ -41,15 +42,41 @@ def canonical(url: Column) -> Column:
                     query)
 
 
-def link_edges(pages: DataFrame) -> DataFrame:
-    """Edges between canonical addresses: from pages to their redirect targets and canonical links (absolute ones)."""
+def resolved(link: Column, base: Column) -> Column:
+    """The absolute address of a link on the page ``base``."""
+    root = F.regexp_extract(base, "(?s)^(.*?://[^/?#]*)", 1)
+    folder = F.regexp_replace(path_of(base), "^/|[^/]*$", "")
+    return (F.when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), link)
+            .when(F.startswith(link, F.lit("//")), F.concat(F.regexp_extract(base, "(?s)^(.*?:)//", 1), link))
+            .when(F.startswith(link, F.lit("/")), F.concat(root, link))
+            .when(F.startswith(link, F.lit("?")), F.concat(root, path_of(base), link))
+            .when(F.startswith(link, F.lit("#")), base)
+            .otherwise(F.concat(root, F.lit("/"), folder, link)))
+
+
+def without_dots(path: Column) -> Column:
+    """A path with its ``.`` and ``..`` steps taken."""
+    steps = F.split(F.regexp_replace(path, "/\\.\\.?$", "$0/"), "/")
+    taken = F.aggregate(F.slice(steps, 2, F.size(steps)), F.array().cast("array<string>"), lambda done, step: F.when(
+        step == ".", done).when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))).otherwise(
+        F.concat(done, F.array(step))))
+    return F.when(path.rlike("/\\.\\.?(/|$)"), F.concat(F.lit("/"), F.array_join(taken, "/"))).otherwise(path)
+
+
+def page_links(pages: DataFrame) -> DataFrame:
+    """Redirect targets and canonical links of pages: the page's canonical address, and the target's with its host and path."""
     html = F.coalesce("html", F.lit(""))
-    target = "[^>]*?\\bhref\\s*=\\s*[\"']([^\"']+://[^\"']+)[\"']"
-    links = F.array(F.regexp_extract(html, f"(?is)<link\\b(?=[^>]*\\brel\\s*=\\s*[\"']?canonical\\b){target}", 1),
-                    F.regexp_extract(html, "(?is)<meta\\b(?=[^>]*http-equiv\\s*=\\s*[\"']?refresh\\b)[^>]*?\\burl\\s*=\\s*"
-                                           "['\"]?([^\"'>\\s]+://[^\"'>\\s]+)", 1))
-    links = pages.select(canonical(F.col("url")).alias("a"), F.explode(links).alias("link")).where("link <> ''")
-    return links.select("a", canonical(F.col("link")).alias("b"))
+    value = "\\s*=\\s*[\"']?\\s*([^\"'>\\s]+)"
+    links = F.array(
+        F.regexp_extract(html, "(?is)<link\\b(?=[^>]*\\brel\\s*=\\s*[\"']?canonical\\b)[^>]*?\\shref" + value, 1),
+        F.regexp_extract(html, "(?is)<meta\\b(?=[^>]*http-equiv\\s*=\\s*[\"']?refresh\\b)[^>]*?\\burl" + value, 1))
+    links = pages.select("url", F.explode(links).alias("link")).where("link <> ''")
+    links = links.withColumn("link", resolved(F.col("link"), F.col("url"))).where(F.col("link").contains("://"))
+    links = links.withColumn("path", without_dots(path_of(F.col("link"))))
+    rest = F.regexp_extract("link", "(?s)^[^?#]*(.*)$", 1)
+    target = F.concat(F.lit("http://"), host_of(F.col("link")), "path", rest)
+    return links.select(canonical(F.col("url")).alias("page"), canonical(target).alias("address"),
+                        host_of(F.col("link")).alias("host"), "path")
 
 
 def matched_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
@@ -89,7 +116,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """Allow or block every page by its own rule, or else by the rules of its aliases.
 
     pages: page_id, url and html (other columns are ignored). rules: action (allow or block), rule_host and rule_path; a
-    rule fits its host with all subdomains where the path starts with its own. Returns page_id, host, path, rule (null if
+    rule fits its host with all subdomains where the path starts with its own. Link targets are aliases too, with or without a row. Returns page_id, host, path, rule (null if
     none fits) and verdict. Without a rule, a page is allowed if any alias is allowed by a rule, blocked if one is blocked,
     and allowed if there is none. Pages with a null url or one without ``://`` have no aliases and are allowed. Every row
     gives one row, repeated ones too; empty tables of pages give none, and without rules everything is allowed.
@@ -97,10 +124,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     named = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"),
                          F.when(F.col("url").contains("://"), canonical(F.col("url"))).alias("address"))
     judged = matched_rules(named, rules)
-    groups = connected_components(link_edges(pages.where(F.col("url").contains("://")).select("url", "html")))
-    grouped = judged.join(groups.withColumnRenamed("node", "address"), "address", "left").withColumn(
-        "page", F.coalesce("component", "address"))
-    known = (grouped.where("action is not null and page is not null").groupBy("page")
+    links = settle(page_links(pages.where(F.col("url").contains("://")).select("url", "html")))
+    groups = connected_components(links.select("page", "address")).withColumnRenamed("node", "address")
+
+    def in_groups(addresses: DataFrame) -> DataFrame:
+        return addresses.join(groups, "address", "left").withColumn("page", F.coalesce("component", "address"))
+
+    grouped = in_groups(judged)
+    targets = in_groups(matched_rules(links.select("address", "host", "path").distinct(), rules))
+    known = (grouped.select("page", "action").union(targets.select("page", "action"))
+             .where("action is not null and page is not null").groupBy("page")
              .agg(F.min("action").alias("inherited")))  # "allow" sorts before "block"
     return grouped.join(known, "page", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("action", "inherited", F.lit("allow")).alias("verdict"))
