@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paysentry.llm.quality import SPACE
 from paysentry.llm.storage import settle
+from paysentry.operators.ordering import with_position
 
 #: Documents of a source among which fractional repetitions are spread evenly over the sizes.
 STRATUM = 4096
@@ -85,9 +86,9 @@ def mix(docs: DataFrame, weights: DataFrame, source_col: str = "source", text_co
 
 def cyclic_weights(docs: DataFrame, source_col: str = "source", cycle: tuple = (5, 2, 1)) -> DataFrame:
     """Weights for the sources in the order of their code points, null last: the cycle, repeated. One row per source."""
-    order = Window.orderBy(F.col("source").asc_nulls_last())
     names = docs.select(F.col(source_col).alias("source")).distinct()
-    return names.withColumn("weight", F.array(*map(F.lit, cycle))[(F.row_number().over(order) - 1) % len(cycle)])
+    placed = with_position(names, [F.col("source").asc_nulls_last()])
+    return placed.select("source", F.array(*map(F.lit, cycle))[((F.col("position") - 1) % len(cycle)).cast("int")].alias("weight"))
 
 
 def mixed_documents(spark, tables_dir: str) -> DataFrame:

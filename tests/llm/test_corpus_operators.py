@@ -186,6 +186,13 @@ def test_mix(docs, rows):
     assert found.set_index("doc_id").taken.to_dict() == again.set_index("doc_id").taken.to_dict()
 
 
+def test_weights_of_many_sources_need_no_single_task(spark):
+    names = [f"site{i:04}" for i in range(1000)] + [None]
+    weights = cyclic_weights(spark.createDataFrame([(n,) for n in names[::-1] * 2], "source string"))
+    assert {r.source: r.weight for r in weights.collect()} == {n: (5, 2, 1)[i % 3] for i, n in enumerate(names)}
+    assert not re.search(r"windowspecdefinition\(source", weights._jdf.queryExecution().optimizedPlan().toString())
+
+
 def test_fingerprints(docs, rows):
     found = {r.doc_id: r for r in fingerprint_neighbours(docs).collect()}
     ordered = sorted(rows)
