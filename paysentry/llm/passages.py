@@ -1,9 +1,10 @@
 """Removal of passages that repeat word for word across or within documents.
 
 Repeated windows are found level by level. The first level looks at short windows; only where such a window occurs more
-than once in the corpus are windows of twice the length looked at, and so on up to the wanted length or beyond it. Below
-the wanted length it is enough to look at one short window of each long one, the one with the least hash: equal long
-windows agree on it, so a long window whose short one is unique is unique itself.
+than once in the corpus are windows of twice the length looked at, and so on up to the wanted length. Windows of that length
+cover every longer repeat, so none longer are needed. Below the wanted length it is enough to look at one short window of each
+long one, the one with the least hash: equal long windows agree on it, so a long window whose short one is unique is unique
+itself.
 """
 
 from __future__ import annotations
