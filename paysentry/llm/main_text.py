@@ -27,7 +27,7 @@ DROPPED = {"script", "style", "noscript", "template", "head", "title", "nav", "f
 MARKS = re.compile(r"(?:^|\s)(?:ads?|adverts?|advertisement|sponsored|promo|banner|cookies?|consent|notice|newsletter|"
                    r"subscribe|popup|modal|sidebar|menu|navbar|navigation|breadcrumbs?|comments?|disqus|share|social|related|"
                    r"complementary|contentinfo|hidden|cookie-(?:banner|consent|notice)|(?:main|nav|site)-menu|"
-                   r"(?:left|right)-sidebar|comments-area|disqus_thread|related-posts|"
+                   r"comments-area|disqus_thread|related-posts|"
                    r"(?:share|social)-(?:buttons|links))(?:$|\s)", re.I)
 #: Elements that no class drops, nor the elements around them.
 KEPT = {"html", "body", "main", "article"}

@@ -224,7 +224,7 @@ def test_main_text(spark):
 
 @pytest.mark.parametrize("page", [
     "<body class='home no-sidebar'><p>text</p></body>", "<body class='menu sidebar hidden'><p>text</p></body>",
-    "<div class='has-comments'><p>text</p></div>", "<div class=menu-open><article class=related>text</article></div>",
+    "<div class='has-comments right-sidebar'><p>text</p></div>", "<div class=menu-open><article class=related>text</article></div>",
     "<div class='sidebar'><div id=menu><main>text</main></div></div><div class='sidebar'>no</div>",
     "<article>text<div class='big comments'>no<p>no</div></article>", "<p>text <span class=ad>no</span></p>"])
 def test_classes_drop_no_main_text(page):
