@@ -20,6 +20,9 @@ from paysentry.llm.storage import map_arrow
 from paysentry.session import new_run_dir
 
 END = "\r\n\r\n"
+#: Where the text source cuts. No part of it repeats its start: with both line ends in it, the source misses one record in some
+#: ten thousand, where the line ends of a block and of its record lie across the end of a buffer.
+START = b"\r\nWARC/1."
 #: Most bytes of a record's block; longer ones are continued in further records.
 SEGMENT = 1 << 20
 #: Most bytes of a chunk of the transfer.
@@ -141,7 +144,7 @@ def _whole_records(values):
     held = b""
     for value in values:
         if held:
-            value = held + b"\r\n\r\nWARC/1." + value
+            value = held + START + value
         head, found, block = value.partition(b"\r\n\r\n")
         fields = {}
         for line in head.split(b"\r\n")[1:]:
@@ -184,7 +187,7 @@ def read_records(spark, path: str) -> DataFrame:
     """Every record of the gzip archives under ``path`` as stored: type, ids, segment fields, address, digest and block.
 
     Files of other writers are read as well, one gzip member for each record or for all."""
-    text = spark.read.option("lineSep", "\r\n\r\nWARC/1.").text(path).select(F.col("value").cast("binary").alias("value"))
+    text = spark.read.option("lineSep", START.decode()).text(path).select(F.col("value").cast("binary").alias("value"))
     return map_arrow(text, _parsed, RECORD)
 
 
