@@ -17,6 +17,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -30,9 +31,9 @@ from paysentry.llm.storage import map_arrow
 from paysentry.session import new_run_dir
 
 #: Characters after which a long text is cut, at the next place where both tokenizers start anew.
-PART = 1 << 20
-#: Bytes of text that are aligned at once.
-BLOCK = 2 << 20
+PART = 1 << 18
+#: Bytes of text that are aligned at once, and tokens that are counted at once.
+BLOCK = 1 << 19
 
 TOKENS = "doc_id long, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
 
@@ -94,7 +95,7 @@ def common_ends(a: pd.DataFrame, b: pd.DataFrame) -> tuple[np.ndarray, np.ndarra
 
 def _side(ids: list[list[int]], lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, pd.DataFrame]:
     owner = np.repeat(np.arange(len(ids)), [len(x) for x in ids])
-    flat = np.fromiter((i for x in ids for i in x), np.int64, len(owner))
+    flat = np.fromiter(chain.from_iterable(ids), np.int64, len(owner))
     ends = np.cumsum(lengths[flat])
     return flat, owner, pd.DataFrame({"part": owner, "start": ends - lengths[flat], "end": ends,
                                       "token": np.arange(len(flat))})
@@ -117,13 +118,12 @@ def _block(rows: tuple[int, ...], texts: tuple[str, ...], encoders: Encoders, a_
             "a_sizes": (np.diff(a_last, prepend=-1), of), "b_sizes": (np.diff(b_last, prepend=-1), of)}, lost
 
 
-def text_slices(texts: pa.Array, size: int) -> Iterator[slice]:
-    """Consecutive rows of about ``size`` bytes of text, one at least."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
-    row = 0
+def slices(sizes: np.ndarray, most: int) -> Iterator[slice]:
+    """Consecutive rows of ``most`` in size together, one at least."""
+    ends, row = np.cumsum(sizes), 0
     while row < len(ends):
         before = ends[row - 1] if row else 0
-        end = max(row + 1, int(np.searchsorted(ends, before + size, side="right")))
+        end = max(row + 1, int(np.searchsorted(ends, before + most, side="right")))
         yield slice(row, end)
         row = end
 
@@ -133,7 +133,8 @@ def _align(files):
         encoders = Encoders(*files.value)
         lengths = [np.array([len(t) for t in known]) for known in (encoders.a_bytes, encoders.b_bytes)]
         for batch in batches:
-            for at in text_slices(batch.column("text"), BLOCK):
+            sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+            for at in slices(sizes.astype(np.int64), BLOCK):
                 texts = batch.column("text")[at.start: at.stop].to_pylist()
                 blocks = [[]]
                 for row, text in enumerate(texts):
@@ -183,6 +184,13 @@ def _values(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return column.values.to_numpy()[offsets[0]: offsets[-1]].astype(np.int64), offsets - offsets[0]
 
 
+def _shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches, a bounded number of tokens at a time."""
+    for batch in batches:
+        for at in slices(np.diff(batch.column("a_ids").offsets.to_numpy().astype(np.int64)), BLOCK):
+            yield batch.slice(at.start, at.stop - at.start)
+
+
 def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The last tokens of every group as one number, and the offsets of the rows."""
     (a_ids, _), (b_ids, _) = _values(batch.column("a_ids")), _values(batch.column("b_ids"))
@@ -193,7 +201,7 @@ def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 def link_counts(alignments: DataFrame) -> DataFrame:
     """How often each pair of tokens is linked in all texts: columns link (b's id * 2^32 + a's id) and n."""
     def run(batches):
-        for batch in batches:
+        for batch in _shares(batches):
             links, n = np.unique(_links(batch)[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(links), pa.array(n)], names=["link", "n"])
 
@@ -222,7 +230,7 @@ def _measure(counts):
     def run(batches):
         links, n, best = counts.value
         names = _names(0)
-        for batch in batches:
+        for batch in _shares(batches):
             found, offsets = _links(batch)
             at = np.searchsorted(links, found)
             totals = [np.diff(np.concatenate(([0], np.cumsum(x)))[offsets]) for x in (n[at], best[at])]

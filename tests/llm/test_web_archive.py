@@ -48,6 +48,14 @@ def test_equal_rows_and_small_payloads(spark, scratch):
     assert found == [(1, "response", size), (1, "response", size), (2, "response", 4), (3, "response", 4)]
 
 
+def test_many_small_records(spark, scratch):
+    """Record ends fall on the ends of read buffers in every way."""
+    text = F.concat(F.repeat(F.lit("x"), (F.col("id") % 37).cast("int")), F.col("id").cast("string"))
+    pages = spark.range(60_000).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), text.alias("html")).coalesce(1)
+    write_archive(pages, f"{scratch}/archive")
+    assert read_records(spark, f"{scratch}/archive").count() == 60_000
+
+
 def test_no_pages(spark, scratch):
     write_archive(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/archive")
     assert _kept(spark, f"{scratch}/archive") == []
