@@ -3,7 +3,8 @@
 The one side is a byte-level BPE, the other a SentencePiece model that writes a space before every text, so both encode the
 text with a space in front. Each token covers a range of its bytes. The start of every token falls into one token of the
 other side; both directions together give all overlaps, and where overlapping tokens end together a group ends: the least
-runs of tokens on both sides that stand for the same bytes.
+runs of tokens on both sides that stand for the same bytes. Neither side has a token with a space behind another character, so
+words can be aligned by themselves, and a word that a block of texts repeats is encoded and aligned once.
 
 A link is such a pair of tokens with a common end. Of its two byte strings one ends with the other, so there are no more
 different links than tokens have endings: less than a million for vocabularies of this size, whatever the corpus. That is why
@@ -30,15 +31,15 @@ from paysentry.llm.packing import LONG_SPACE, SPLIT
 from paysentry.llm.storage import map_arrow
 from paysentry.session import new_run_dir
 
-#: Characters after which a long text is cut, at the next place where both tokenizers start anew.
-PART = 1 << 18
+#: Characters after which a long text is cut, at the next place between two words.
+PART = 1 << 20
 #: Bytes of text that are aligned at once, and tokens that are counted at once.
-BLOCK = 1 << 19
+BLOCK = 4 << 20
 
-TOKENS = "doc_id long, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
+LISTS = ["a_ids", "b_ids", "a_sizes", "b_sizes"]
 
-# No token of either side has a space behind another character.
-_CUT = re.compile(r"(?<=\w) (?=[\s\S])")
+# Between words: a space behind another character, with more text behind it.
+_CUT = re.compile(r"(?<=\S) (?=[\s\S])")
 
 
 def parts(text: str) -> Iterator[str]:
@@ -77,15 +78,22 @@ class Encoders:
             self.whole.encode_special_tokens = True
         return self.whole.encode(" " + text, add_special_tokens=False).ids
 
+    def a_words(self, words: list[str]) -> list[int]:
+        """Ids of all words; together they are encoded fast. White space at a word's end would run into the next one's space."""
+        ends = [i + 1 for i, word in enumerate(words) if word[-1].isspace()]
+        runs = (" ".join(words[i:j]) for i, j in zip([0, *ends], [*ends, len(words)]) if i < j)
+        return [token for run in runs for token in self.a(run)]
+
     def b(self, texts: list[str]) -> list[list[int]]:
+        """Ids of each text, before which the model writes the space itself."""
         return self.model.encode(texts, num_threads=1)
 
 
 def common_ends(a: pd.DataFrame, b: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Tokens of both sides that overlap and end together, in order; each side has part, start, end and token."""
+    """Tokens of both sides that overlap and end together, in order; each side has word, start, end and token."""
     a, b = a.assign(since=a["start"]), b.assign(since=b["start"])
-    into_b = pd.merge_asof(a, b, on="start", by="part", suffixes=("_a", "_b"))
-    into_a = pd.merge_asof(b, a, on="start", by="part", suffixes=("_b", "_a"))
+    into_b = pd.merge_asof(a, b, on="start", by="word", suffixes=("_a", "_b"))
+    into_a = pd.merge_asof(b, a, on="start", by="word", suffixes=("_b", "_a"))
     columns = ["token_a", "token_b", "end_a", "end_b"]
     # Tokens that start together found each other in both directions.
     overlaps = pd.concat([into_b[columns], into_a.loc[into_a["since_a"] < into_a["since_b"], columns]])
@@ -93,29 +101,49 @@ def common_ends(a: pd.DataFrame, b: pd.DataFrame) -> tuple[np.ndarray, np.ndarra
     return ends["token_a"].to_numpy(np.int64), ends["token_b"].to_numpy(np.int64)
 
 
-def _side(ids: list[list[int]], lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, pd.DataFrame]:
-    owner = np.repeat(np.arange(len(ids)), [len(x) for x in ids])
-    flat = np.fromiter(chain.from_iterable(ids), np.int64, len(owner))
-    ends = np.cumsum(lengths[flat])
-    return flat, owner, pd.DataFrame({"part": owner, "start": ends - lengths[flat], "end": ends,
-                                      "token": np.arange(len(flat))})
-
-
-def _block(rows: tuple[int, ...], texts: tuple[str, ...], encoders: Encoders, a_lengths, b_lengths) -> tuple[dict, set]:
-    """Ids and group sizes of some parts with the row of each value, and the rows whose text doesn't come back."""
-    sides, lost = ([encoders.a(t) for t in texts], encoders.b(list(texts))), set()
-    for i, text in enumerate(texts):
-        whole = (" " + text).encode()
-        if any(b"".join([known[t] for t in ids[i]]) != whole
-               for ids, known in zip(sides, (encoders.a_bytes, encoders.b_bytes))):
-            lost.add(rows[i])
-            sides[0][i], sides[1][i] = [], []
-    rows = np.array(rows)
-    (a_ids, a_part, a), (b_ids, b_part, b) = _side(sides[0], a_lengths), _side(sides[1], b_lengths)
-    a_last, b_last = common_ends(a, b)
-    of = rows[a_part[a_last]]
-    return {"a_ids": (a_ids, rows[a_part]), "b_ids": (b_ids, rows[b_part]),
-            "a_sizes": (np.diff(a_last, prepend=-1), of), "b_sizes": (np.diff(b_last, prepend=-1), of)}, lost
+def _back(ids: list[int], known: list[bytes], text: str) -> bool:
+    """Whether the tokens' bytes are those of the text with a space in front."""
+    return b"".join([known[t] for t in ids]) == (" " + text).encode()
+
+
+def _words(words: list[str], encoders: Encoders, lengths) -> tuple[dict, np.ndarray]:
+    """Ids and group sizes of some words with the word of each value, and the words that don't come back byte by byte."""
+    text, lost = " ".join(words), np.zeros(len(words), bool)
+    sides = encoders.a_words(words), list(chain.from_iterable(encoders.b(words)))
+    if not (_back(sides[0], encoders.a_bytes, text) and _back(sides[1], encoders.b_bytes, text)):
+        for i, word in enumerate(words):
+            lost[i] = not (_back(encoders.a(word), encoders.a_bytes, word)
+                           and _back(encoders.b([word])[0], encoders.b_bytes, word))
+        kept = [w for w, bad in zip(words, lost) if not bad]
+        found, _ = _words(kept, encoders, lengths) if kept else ({n: (lost[:0].astype(int),) * 2 for n in LISTS}, lost)
+        return {n: (values, np.flatnonzero(~lost)[of]) for n, (values, of) in found.items()}, lost
+    word_ends = np.cumsum([len(w.encode()) + 1 for w in words])
+    frames = []
+    for ids, known in zip(sides, lengths):
+        ids = np.array(ids, np.int64)
+        ends = np.cumsum(known[ids])
+        frames.append(pd.DataFrame({"word": np.searchsorted(word_ends, ends), "start": ends - known[ids], "end": ends,
+                                    "token": np.arange(len(ids))}))
+    a_last, b_last = common_ends(*frames)
+    (a_word, b_word), (a_ids, b_ids) = (f["word"].to_numpy() for f in frames), (np.array(s, np.int64) for s in sides)
+    return dict(zip(LISTS, ((a_ids, a_word), (b_ids, b_word), (np.diff(a_last, prepend=-1), a_word[a_last]),
+                            (np.diff(b_last, prepend=-1), a_word[a_last])))), lost
+
+
+def _block(rows: tuple[int, ...], texts: tuple[str, ...], encoders: Encoders, lengths) -> tuple[dict, set]:
+    """Ids and group sizes of some parts of texts with the row of each value, and the rows with a word that is lost."""
+    places: dict[str, int] = {}
+    words = [[places.setdefault(w, len(places)) for w in _CUT.split(text)] for text in texts]
+    rows = np.repeat(rows, [len(w) for w in words])
+    words = np.fromiter(chain.from_iterable(words), np.int64, len(rows))
+    found, lost = _words(list(places), encoders, lengths)
+    out = {}
+    for name, (values, of) in found.items():
+        starts = np.searchsorted(of, np.arange(len(places) + 1))
+        counts = np.diff(starts)[words]
+        at = np.arange(counts.sum()) + np.repeat(starts[words] - np.cumsum(counts) + counts, counts)
+        out[name] = values[at], np.repeat(rows, counts)
+    return out, set(rows[lost[words]].tolist())
 
 
 def slices(sizes: np.ndarray, most: int) -> Iterator[slice]:
@@ -142,10 +170,10 @@ def _align(files):
                         blocks[-1].append((row, part))
                         if len(part) >= PART:
                             blocks.append([])
-                found = [_block(*zip(*block), encoders, *lengths) for block in blocks if block]
+                found = [_block(*zip(*block), encoders, lengths) for block in blocks if block]
                 lost = set().union(*(rows for _, rows in found))
                 columns = [batch.column("doc_id")[at.start: at.stop]]
-                for name in ("a_ids", "b_ids", "a_sizes", "b_sizes"):
+                for name in LISTS:
                     pieces = [block[name] for block, _ in found]
                     values, of = (np.concatenate(x) for x in zip(*pieces)) if pieces else (np.zeros(0, np.int64),) * 2
                     if lost:
@@ -153,7 +181,7 @@ def _align(files):
                         values, of = values[kept], of[kept]
                     offsets = np.searchsorted(of, np.arange(len(texts) + 1))
                     columns.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.int32())))
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", *LISTS])
 
     return run
 
@@ -175,7 +203,7 @@ def align_tokens(docs: DataFrame, tokenizer_dir: str | None = None, id_col: str
           open(f"{folder}/byte_bpe_50k.json", encoding="utf-8") as tokenizer):
         files = docs.sparkSession.sparkContext.broadcast((ranks.read(), tokenizer.read(), pieces.read()))
     return map_arrow(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")), _align(files),
-                     TOKENS)
+                     ", ".join(["doc_id long", *(f"{name} array<int>" for name in LISTS)]))
 
 
 def _values(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -205,7 +233,7 @@ def link_counts(alignments: DataFrame) -> DataFrame:
             links, n = np.unique(_links(batch)[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(links), pa.array(n)], names=["link", "n"])
 
-    found = map_arrow(alignments.select("a_ids", "b_ids", "a_sizes", "b_sizes"), run, "link long, n long")
+    found = map_arrow(alignments.select(*LISTS), run, "link long, n long")
     return found.groupBy("link").agg(F.sum("n").alias("n"))
 
 

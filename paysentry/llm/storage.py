@@ -21,9 +21,14 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+#: Most data of one Arrow batch. Executor and Python worker hold several batches for each running task.
+BATCH_BYTES = "8m"
+
+
 def map_arrow(df: DataFrame, function, schema: str | StructType) -> DataFrame:
-    """``mapInArrow`` with this package available on the executors."""
+    """``mapInArrow`` with this package available on the executors, in batches of bounded size."""
     ship_package(df.sparkSession)
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return df.mapInArrow(function, schema)
 
 

@@ -14,7 +14,8 @@ from paysentry.llm.alignment import align_tokens, measure_alignments, parts
 
 TEXTS = [None, "", " ", "\n", "one", " two  spaces ", "don't stop<|endoftext|> now <s> </s> <0x41>", "a▁b", "日本語 text, naïve café ﬁne",
          "tab\tand\r\nlines\n\n  indented", "😀😀 emoji ́ ‍", "x" * 300, "same text again", "same text again", "nul\0byte",
-         "The quick brown fox jumps over the lazy dog. " * 40, "\xa0no-break　ideographic", "12345 67,890.12 $%&"]
+         "The quick brown fox jumps over the lazy dog. " * 40, "\xa0no-break　ideographic", "12345 67,890.12 $%&",
+         "ends in spaces  ", "  starts with spaces", "ends in lines\n\n", "   starts with more"]
 
 
 def _tokens(texts, folder):
