@@ -34,7 +34,7 @@ from paysentry.session import new_run_dir
 #: Characters after which a long text is cut, at the next place between two words.
 PART = 1 << 20
 #: Bytes of text that are aligned at once, and tokens that are counted at once.
-BLOCK = 4 << 20
+BLOCK = 2 << 20
 
 LISTS = ["a_ids", "b_ids", "a_sizes", "b_sizes"]
 
@@ -123,7 +123,7 @@ def _words(words: list[str], encoders: Encoders, lengths) -> tuple[dict, np.ndar
         ids = np.array(ids, np.int64)
         ends = np.cumsum(known[ids])
         frames.append(pd.DataFrame({"word": np.searchsorted(word_ends, ends), "start": ends - known[ids], "end": ends,
-                                    "token": np.arange(len(ids))}))
+                                    "token": np.arange(len(ids))}, dtype=np.int32))
     a_last, b_last = common_ends(*frames)
     (a_word, b_word), (a_ids, b_ids) = (f["word"].to_numpy() for f in frames), (np.array(s, np.int64) for s in sides)
     return dict(zip(LISTS, ((a_ids, a_word), (b_ids, b_word), (np.diff(a_last, prepend=-1), a_word[a_last]),
@@ -142,7 +142,7 @@ def _block(rows: tuple[int, ...], texts: tuple[str, ...], encoders: Encoders, le
         starts = np.searchsorted(of, np.arange(len(places) + 1))
         counts = np.diff(starts)[words]
         at = np.arange(counts.sum()) + np.repeat(starts[words] - np.cumsum(counts) + counts, counts)
-        out[name] = values[at], np.repeat(rows, counts)
+        out[name] = values.astype(np.int32)[at], np.repeat(rows.astype(np.int32), counts)
     return out, set(rows[lost[words]].tolist())
 
 
