@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysentry.llm.quality import SPACE
-from paysentry.llm.storage import settle
+from paysentry.llm.storage import set_apart, settle
 from paysentry.operators.ordering import with_position
 
 #: Documents of a source among which fractional repetitions are spread evenly over the sizes.
 STRATUM = 4096
 #: Starting points that are tried for the choice of each source.
 STARTS = 16
+#: Columns that hold what a choice depends on, while it is made.
+OWN_COLUMNS = ["_s", "_n", "_key", "_stratum", "_place", "_whole", "_share", "_start", "_source", "_sums"]
 
 
 def word_count(text: Column) -> Column:
@@ -52,7 +54,7 @@ def mix(docs: DataFrame, weights: DataFrame, source_col: str = "source", text_co
     rows and the seed alone. A null text has size 0. Input columns named like an added one are replaced; no rows are
     dropped; no documents give no rows.
     """
-    docs = docs.drop("size", "source_size", "target", "repeats", "taken")
+    docs, names = set_apart(docs.drop("size", "source_size", "target", "repeats", "taken"), OWN_COLUMNS)
     docs = docs.withColumns({"size": word_count(F.col(text_col)), "_key": F.xxhash64(F.lit(seed), *docs.columns)})
     docs = settle(docs.drop(text_col) if drop_text else docs)
     listed = weights.select(F.col("source").alias("_source"), F.col("weight").alias("_weight"))
@@ -81,7 +83,7 @@ def mix(docs: DataFrame, weights: DataFrame, source_col: str = "source", text_co
         "_start", F.array_min(misses)["i"] / STARTS).drop("_source", "_sums")
     docs = placed(docs, targets).withColumn("repeats", (F.col("_whole") + chosen(F.col("_start"))).cast("long"))
     docs = docs.withColumn("taken", F.col("repeats") * F.col("size"))
-    return docs.drop("_s", "_n", "_key", "_stratum", "_place", "_whole", "_share", "_start")
+    return docs.drop(*OWN_COLUMNS).withColumnsRenamed(names)
 
 
 def cyclic_weights(docs: DataFrame, source_col: str = "source", cycle: tuple = (5, 2, 1)) -> DataFrame:

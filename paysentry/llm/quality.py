@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysentry.llm.storage import settle
+from paysentry.llm.storage import set_apart, settle
 
 #: White space between words, inside a character class.
 SPACE = "\\x20\\x09-\\x0D"
@@ -112,9 +112,10 @@ def measure(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") ->
         (F.length(text) - n[0]).cast("long").alias("word_chars"), n[1].cast("long").alias("n_symbols"),
         shares(n).alias("class_shares"),
         let(lines, lambda x: (F.size(x) - F.size(F.array_distinct(x))).cast("long")).alias("n_dup_lines")))
+    docs, names = set_apart(docs.drop(*MEASURES), ["_of_words", "_of_text"])
     # A generator is evaluated once per row, however many columns are taken from its result.
-    out = docs.drop(*MEASURES).select("*", F.inline(F.array(F.struct(of_words.alias("_of_words"), of_text.alias("_of_text")))))
-    return out.select("*", "_of_words.*", "_of_text.*").drop("_of_words", "_of_text")
+    out = docs.select("*", F.inline(F.array(F.struct(of_words.alias("_of_words"), of_text.alias("_of_text")))))
+    return out.select("*", "_of_words.*", "_of_text.*").drop("_of_words", "_of_text").withColumnsRenamed(names)
 
 
 def language_references(measured: DataFrame, lang_col: str = "lang", min_words: int = 50) -> dict:

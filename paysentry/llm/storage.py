@@ -21,6 +21,12 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def set_apart(df: DataFrame, names: list[str]) -> tuple[DataFrame, dict[str, str]]:
+    """Rename columns called like one of ``names``, which a step needs for itself; also returns how to name them back."""
+    renamed = {c: f"{c} of the input" for c in df.columns if c in names}
+    return df.withColumnsRenamed(renamed), {new: old for old, new in renamed.items()}
+
+
 #: Most data of one Arrow batch. Executor and Python worker hold several batches for each running task.
 BATCH_BYTES = "8m"
 

@@ -19,8 +19,7 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _SPACE_OR_PUNCTUATION = _SPACE.copy()
 _SPACE_OR_PUNCTUATION[[c for c in range(33, 127) if not chr(c).isalnum()]] = True
-_PLAIN = np.arange(256, dtype=np.uint8)
-_LOWER = _PLAIN.copy()
+_LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
 # Odd multipliers of the polynomial hashes modulo 2**64 and their inverses.
@@ -34,7 +33,9 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 class _Powers:
-    """Powers of an odd base and of its inverse, grown on demand and kept for the worker's life."""
+    """Powers of an odd base and of its inverse, grown on demand; up to KEPT of them stay for the worker's life."""
+
+    KEPT = 2 * BLOCK_BYTES
 
     def __init__(self, base: int):
         self.bases = (base, pow(base, -1, 1 << 64))
@@ -42,7 +43,10 @@ class _Powers:
 
     def get(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < n + 1:
-            self.up, self.down = (_powers(b, n) for b in self.bases)
+            grown = tuple(_powers(b, n) for b in self.bases)
+            if n > self.KEPT:
+                return grown
+            self.up, self.down = grown
         return self.up, self.down
 
 
@@ -57,11 +61,24 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def segments(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, powers: _Powers) -> np.ndarray:
-    """Hash of values[start:end] for each segment, from one running sum over all values."""
-    up, down = powers.get(len(values))
-    total = np.zeros(len(values) + 1, dtype=np.uint64)
-    np.cumsum(values * up[: len(values)], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    """Hash of values[start:end] for each segment, in ascending order of starts.
+
+    Sums run over BLOCK_BYTES values at a time and what the last segment adds, so a long text needs no long tables.
+    Bytes count from 1."""
+    out = np.empty(len(starts), dtype=np.uint64)
+    first = 0
+    while first < len(starts):
+        low = int(starts[first])
+        last = max(first + 1, int(np.searchsorted(starts, low + BLOCK_BYTES)))
+        at, to = starts[first:last] - low, ends[first:last] - low
+        part = values[low: low + int(to.max())]
+        part = part.astype(np.uint64) + np.uint64(1) if part.dtype == np.uint8 else part
+        up, down = powers.get(len(part))
+        total = np.zeros(len(part) + 1, dtype=np.uint64)
+        np.cumsum(part * up[: len(part)], out=total[1:])
+        out[first:last] = mix((total[to] - total[at]) * down[at] + (to - at).astype(np.uint64))
+        first = last
+    return out
 
 
 @dataclass
@@ -115,6 +132,5 @@ def _block(data: np.ndarray, offsets: np.ndarray, rows: slice, lower: bool, spac
     after = np.concatenate((inside[1:], [False])) if len(data) else inside
     starts = np.flatnonzero(inside & (~before | edge[:-1]))
     ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
-    values = (_LOWER if lower else _PLAIN)[data].astype(np.uint64) + np.uint64(1)
-    return WordBlock(rows, data, starts, ends, segments(values, starts, ends, BYTES),
+    return WordBlock(rows, data, starts, ends, segments(_LOWER[data] if lower else data, starts, ends, BYTES),
                      np.searchsorted(starts, offsets))
