@@ -18,17 +18,21 @@ from paysentry.session import new_run_dir
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules. Null and empty texts don't; an empty table gives no rows."""
     return quality(docs).where("kept").select(docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the least id.
+    """One document of each group of near duplicates: the one with the least id, and of equal ids the least by content.
 
-    Repeated rows count as one. Documents without an id stay, as they can't be told apart."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").withColumn("_text", F.xxhash64("text"))
-    return named.dropDuplicates(["doc_id", "_text"]).select(docs.columns).union(docs.where("doc_id is null"))
+    Rows that are equal in every column count as one. Documents without an id take part; one of them stays only where no
+    member of its group has an id. Null and empty texts resemble nothing and stay."""
+    row = F.xxhash64(*docs.columns)
+    groups = near_duplicates(docs.select(row.alias("row"), "text"), "row").select(F.col("doc_id").alias("row"), "component_id")
+    ids = docs.select(row.alias("row"), F.struct(F.col("doc_id").isNull(), "doc_id", row).alias("order"))
+    kept = groups.join(ids, "row").groupBy("component_id").agg(F.min_by("row", "order").alias("row")).select("row")
+    whole = docs.select(F.struct(*docs.columns).alias("doc"), row.alias("row"))
+    return whole.join(kept, "row", "left_semi").dropDuplicates(["row"]).select("doc.*")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,13 +44,13 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them."""
+    """Documents as often as the mix takes them. Those without a source are a source of their own."""
     taken = mix(docs, cyclic_weights(docs)).where("repeats > 0")
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("repeats")))).select(docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every piece with its sequence and offset."""
+    """Token ids of every piece with its sequence and offset. A null text is packed as its end mark alone."""
     return pack(docs)
 
 
