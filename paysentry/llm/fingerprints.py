@@ -160,10 +160,12 @@ def fingerprint_neighbours(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    docs = docs.withColumn("rank", F.coalesce("doc_id", F.lit((1 << 63) - 1)))
+    last = (1 << 63) - 1
+    docs = docs.withColumn("rank", F.coalesce("doc_id", F.lit(last)))
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     bounds = sorted(set(docs.approxQuantile("rank", [i / n for i in range(1, n)], 0.1 / n)))
-    bounds = F.array(*[F.lit(int(b)) for b in bounds]) if bounds else F.array().cast("array<bigint>")
+    # Quantiles are floating-point numbers, in which the last rank is one too high.
+    bounds = F.array(*[F.lit(min(int(b), last)) for b in bounds]) if bounds else F.array().cast("array<bigint>")
     docs = docs.withColumn("range", F.size(F.filter(bounds, lambda b: b < F.col("rank"))))
     firsts = dict(sorted((r[0], r[1]) for r in docs.groupBy("range").agg(F.min("rank")).collect()))
     if not firsts:

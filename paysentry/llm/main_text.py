@@ -27,10 +27,11 @@ DROPPED = {"script", "style", "noscript", "template", "head", "title", "nav", "f
 MARKS = re.compile(r"(?:^|\s)(?:ads?|adverts?|advertisement|sponsored|promo|banner|cookies?|consent|notice|newsletter|"
                    r"subscribe|popup|modal|sidebar|menu|navbar|navigation|breadcrumbs?|comments?|disqus|share|social|related|"
                    r"complementary|contentinfo|hidden|cookie-(?:banner|consent|notice)|(?:main|nav|site)-menu|"
-                   r"comments-area|disqus_thread|related-posts|"
+                   r"comments-area|comment-?list|comment-(?:body|respond|section|thread)|disqus_thread|related-(?:posts|articles|stories)|"
+                   r"sidebar-(?:left|right|primary|secondary)|ad-(?:banner|container|slot|unit|wrapper)|cookie-(?:bar|popup)|"
                    r"(?:share|social)-(?:buttons|links))(?:$|\s)", re.I)
-#: Elements that no class drops, nor the elements around them.
-KEPT = {"html", "body", "main", "article"}
+#: Elements that no class drops.
+KEPT = {"html", "body"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "dfn", "em", "font", "i", "ins", "kbd", "mark", "q", "s",
           "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "del"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -52,13 +53,16 @@ def _marked(around: list | None) -> bool:
 
 
 def blocks(page: str) -> tuple[list[str], list[str]]:
-    """Texts of the blocks inside marked articles, and of those outside; menus, scripts and so on are in neither."""
+    """Texts of the blocks inside articles, and of those outside; menus, scripts, comments and so on are in neither.
+
+    Readers' comments and teasers are often articles too, inside an element that a class marks as such. Where every article of
+    a page is marked, the first one is the main text, whatever the classes around it say."""
     read: list[tuple[bool, list[tuple[list, str]]]] = []  # of each block, whether it is in an article, and its texts
     text: list[tuple[list, str]] = []
     # Name, dropped, in an article, and the marked elements around: [marked, the next one further out]. Whether a marked
-    # element holds an article shows only later, so its text is read and dropped at the end.
-    free: list = [False, None]
-    open_tags: list[tuple[str, bool, bool, list]] = [("", False, False, free)]
+    # element holds the only article shows at the end, so its text is read and dropped then.
+    open_tags: list[tuple[str, bool, bool, list]] = [("", False, False, [False, None])]
+    articles: dict[str, list[list]] = {"article": [], "main": []}
     at = 0
 
     def close():
@@ -87,18 +91,21 @@ def blocks(page: str) -> tuple[list[str], list[str]]:
             # A header belongs to the site unless it heads the article.
             dropped = (dropped or name in DROPPED or name == "header" and not main
                        or bool(tag[3] and HIDDEN.search(tag[3]) and HIDDEN.search(ATTRIBUTE.sub("", tag[3]))))
-            if name in KEPT:
-                holder = around if not dropped else None
-                while holder and holder is not free:
-                    holder[0], holder[1], holder = False, free, holder[1]
-            elif marks and MARKS.search(marks):
+            if name not in KEPT and marks and MARKS.search(marks):
                 around = [True, around]
+            if name in articles and not dropped:
+                articles[name].append(around)
             if name == "p" and open_tags[-1][0] == "p":
                 open_tags.pop()
             open_tags.append((name, dropped, main or name in ("article", "main") or "role=\"main\"" in tag[3], around))
     if not open_tags[-1][1]:
         text.append((open_tags[-1][3], page[at:]))
     close()
+    candidates = articles["article"] or articles["main"]
+    if all(_marked(around) for around in candidates):
+        around = candidates[0] if candidates else None
+        while around:
+            around[0], around = False, around[1]
     found: tuple[list[str], list[str]] = ([], [])
     for main, texts in read:
         joined = " ".join(html.unescape("".join(t for around, t in texts if not _marked(around))).split())

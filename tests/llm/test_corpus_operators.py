@@ -257,3 +257,21 @@ def test_empty_tables(docs, spark):
                   mix(none, cyclic_weights(none)), fingerprint_neighbours(none), find_licences(none), main_text(pages),
                   place(none, ["a"])):
         assert frame.count() == 0
+
+
+@pytest.mark.parametrize("page", [
+    "<body><article>Story</article><div class='comments-area'><article class='comment-body'>So true</article></div></body>",
+    "<article>Story</article><section class='related-posts'><article>Read this too</article></section>",
+    "<article>Story<ol class='comment-list'><li>First!</li></ol></article><div id='sidebar-right'>Tags</div>",
+    "<div class='sidebar-left social'><article>Story</article></div><div class='comments'><article>Nice</article></div>",
+    "<main>Story</main><div class='ad-slot'>Buy</div><div class='cookie-bar'>We use cookies</div>",
+    "<main><article class='comments'>Story</article></main>"])
+def test_comments_and_teasers_are_no_main_text(page):
+    assert blocks(page)[0] == ["Story"]
+
+
+def test_fingerprints_without_ids(spark):
+    rows = [(None if i % 2 else i, f"text number {i} " * 9) for i in range(40)]
+    found = fingerprint_neighbours(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert sorted(r.n_chars for r in found) == sorted(len(t) for _, t in rows)
+    assert sum(r.doc_id is None for r in found) == 20
