@@ -9,6 +9,7 @@ and readers see the old snapshot or the new one, never a mix.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,10 +69,31 @@ def publish_snapshot(spark: SparkSession, root: str, tables: dict[str, DataFrame
     folder = f"{root}/{name}"
     for t, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{folder}/{t}.parquet")
+    commit_snapshot(spark, root, name)
+    return folder
+
+
+def commit_snapshot(spark: SparkSession, root: str, name: str) -> None:
+    """Make the finished folder ``name`` under ``root`` the current snapshot."""
     last = _last_commit(spark, root)
     fs, commit, _ = _fs(spark, f"{root}/{COMMITS}/{last[0] + 1 if last else 1:012d}-{name}")
     fs.create(commit, False).close()
-    return folder
+
+
+def commits(spark: SparkSession, root: str) -> int:
+    """How many snapshots were published under ``root``."""
+    last = _last_commit(spark, root)
+    return last[0] if last else 0
+
+
+def content_mark(spark: SparkSession, paths: list[str]) -> str:
+    """A short text that changes when files of the given tables are added, replaced or removed."""
+    marks = []
+    for path in paths:
+        fs, p, _ = _fs(spark, path)
+        size = fs.getContentSummary(p)
+        marks.append((path, size.getLength(), size.getFileCount(), fs.getFileStatus(p).getModificationTime()))
+    return hashlib.sha1(repr(marks).encode()).hexdigest()[:16]
 
 
 def read_snapshot_table(spark: SparkSession, root: str, table: str) -> DataFrame:

@@ -24,29 +24,47 @@ def clean_dir(spark):
     return folder
 
 
-def test_strict_run_stops_at_load_on_raw_tables(spark):
-    rep = daily.run_daily(spark, support.data_dir("sf0.001")).collect()
-    assert [r["stage"] for r in rep] == daily.STAGES
-    assert rep[0]["status"] == "error" and all(r["status"] == "skipped" for r in rep[1:])
-
-
-def test_full_run_on_clean_tables(spark, clean_dir):
-    newest = Tables(spark, clean_dir).payments.agg(F.max("loaded_at")).first()[0]
-    run_dir = tempfile.mkdtemp(prefix="run-daily-")
-    rep = {r["stage"]: r for r in daily.run_daily(spark, clean_dir, run_dir=run_dir,
-                                                   run_ts=newest + dt.timedelta(hours=1)).collect()}
-    assert rep["load"]["status"] == "ok" and rep["gate"]["status"] == "ok"
-    assert rep["score_payments"]["status"] == "ok" and rep["score_vendors"]["status"] == "ok"
-    summary = spark.read.parquet(f"{run_dir}/marts/vendor_risk_summary")
-    assert summary.count() == Tables(spark, clean_dir).vendor_master.count()
-    scored = summary.where(F.col("risk_label").isNotNull())
-    assert scored.where((F.col("risk_score") < 0) | (F.col("risk_score") > 1)).count() == 0
-    high = summary.where(F.col("risk_label") == "high")
-    assert high.where(F.col("shap_values").isNull()).count() == 0
-    if high.count() > 0:
-        assert rep["digest"]["status"] == "ok"
-        log = spark.read.parquet(f"{run_dir}/digest_log")
-        assert log.count() == Tables(spark, clean_dir).digest_log.count() + 1
+def test_strict_run_publishes_nothing(spark, scratch):
+    run = daily.DailyRun(spark, support.data_dir("sf0.001"), strict=True, root=f"{scratch}/daily")
+    with pytest.raises(daily.RowsSetAside):
+        run.run()
+    assert run.published("summary", "vendor_risk_summary") is None
+
+
+def test_daily_run_resumes_and_repeats(spark, scratch, monkeypatch):
+    folder, root = support.data_dir("sf0.01"), f"{scratch}/daily"
+    first = daily.DailyRun(spark, folder, root=root)
+    scores = daily.DailyRun.scores
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(daily.DailyRun, "scores", stop)
+    with pytest.raises(KeyboardInterrupt):
+        first.run()
+    assert first.published("merge", "payments") is None  # nothing shows before the end
+    monkeypatch.setattr(daily.DailyRun, "scores", scores)
+    for done in ("merge", "flags"):
+        monkeypatch.setattr(daily.DailyRun, done, stop)
+    resumed = daily.DailyRun(spark, folder, root=root)
+    summary = resumed.run().drop("scored_at").collect()
+    monkeypatch.undo()
+
+    aside = resumed.published("load", "set_aside").where("table_name = 'vendor_master'").count()
+    assert len(summary) == Tables(spark, folder).vendor_master.count() - aside
+    assert {r.vendor_id for r in resumed.published("load", "payments").select("vendor_id").distinct().collect()} == {
+        r.vendor_id for r in summary if r.risk_label}
+    high = [r for r in summary if r.risk_label == "high"]
+    assert high and all((r.shap_values is not None) == (r.risk_label == "high") for r in summary)
+    rest = [float(r.risk_score) - sum(x["value"] for x in r.shap_values) for r in high]
+    assert max(rest) - min(rest) <= 0.001
+    log = Tables(spark, folder).digest_log.count()
+    assert resumed.published("digest", "digest_log").count() == log + 1
+
+    again = daily.DailyRun(spark, folder, root=root)
+    key = lambda r: r.vendor_id
+    assert sorted(again.run().drop("scored_at").collect(), key=key) == sorted(summary, key=key)
+    assert again.published("digest", "digest_log").count() == log + 2
 
 
 def test_digest_append_takes_next_id(spark, clean_dir):
