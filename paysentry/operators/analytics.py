@@ -49,15 +49,23 @@ def month_ends(first: dt.date, last: dt.date) -> list[dt.date]:
     return out
 
 
-def monthly_rule_labels(enriched: DataFrame, purchase_orders: DataFrame, vendor_master: DataFrame,
-                        first=dt.date(2022, 1, 31), last=dt.date(2024, 9, 30)) -> DataFrame:
-    """The business-rule label of every vendor as of each month end.
+FIRST_MONTH, LAST_MONTH = dt.date(2022, 1, 31), dt.date(2024, 9, 30)
+
 
-    Each month counts only payments and orders dated on or before it. The
-    facts are aggregated once per (vendor, month) and turned into running
+def monthly_statistics(enriched: DataFrame, purchase_orders: DataFrame, vendor_master: DataFrame,
+                       vendor_history: DataFrame | None = None, first=FIRST_MONTH, last=LAST_MONTH) -> DataFrame:
+    """Each paid vendor's profile and rule points as of every month end, from what was dated by then.
+
+    The facts are aggregated once per (vendor, month) and turned into running
     totals over a vendor x month grid, instead of re-aggregating the whole
     history for every month: work grows with the data plus vendors x
     months, not with data x months.
+
+    Credit tier and category are those of the master, or of the latest entry
+    of ``vendor_history`` that held at the month end. Entries are reduced to
+    one per vendor and month before they meet the grid, on which the last one
+    carries on; of entries valid from one day the larger entry_id counts, and
+    entries without a first day don't.
     """
     spark = enriched.sparkSession
     ends = month_ends(first, last)
@@ -66,13 +74,15 @@ def monthly_rule_labels(enriched: DataFrame, purchase_orders: DataFrame, vendor_
     def bucket(d):
         return F.greatest(F.last_day(d), F.lit(ends[0]))
 
+    amount = F.col("amount")
     pays = (enriched.where(F.col("payment_date").isNotNull() & (F.col("payment_date") <= F.lit(ends[-1])))
             .groupBy("vendor_id", bucket(F.col("payment_date")).alias("as_of"))
             .agg(F.count(F.lit(1)).alias("_n"), F.sum("days_late").alias("_ls"),
                  F.count("days_late").alias("_ln"),
                  F.count_if(F.coalesce(F.col("is_disputed"), F.lit(False))).alias("_dis"),
-                 F.max("payment_date").alias("_last")))
-    vm = vendor_master.select("vendor_id", "credit_tier")
+                 F.max("payment_date").alias("_last"), F.count(amount).alias("_an"), F.sum(amount).alias("_as"),
+                 F.sum(amount * amount).alias("_aq"), F.min(amount).alias("_low"), F.max(amount).alias("_high")))
+    vm = vendor_master.select("vendor_id", F.struct("credit_tier", "category").alias("master"))
     pays = pays.join(vm.select("vendor_id"), "vendor_id", "left_semi")
     vendors = pays.select("vendor_id").distinct()
     grid = vendors.crossJoin(F.broadcast(months))
@@ -80,20 +90,38 @@ def monthly_rule_labels(enriched: DataFrame, purchase_orders: DataFrame, vendor_
                                  & (F.col("po_date") <= F.lit(ends[-1])))
            .groupBy("vendor_id", bucket(F.col("po_date")).alias("as_of")).agg(F.count(F.lit(1)).alias("_po")))
     j = grid.join(pays, ["vendor_id", "as_of"], "left").join(pos, ["vendor_id", "as_of"], "left")
+    if vendor_history is None:
+        j = j.withColumn("_entry", F.lit(None).cast("struct<credit_tier:string,category:string>"))
+    else:
+        entries = (vendor_history.where(F.col("valid_from") <= F.lit(ends[-1]))
+                   .groupBy("vendor_id", bucket(F.col("valid_from")).alias("as_of"))
+                   .agg(F.max(F.struct("valid_from", "entry_id", "credit_tier", "category")).alias("e")))
+        j = j.join(entries, ["vendor_id", "as_of"], "left").withColumn(
+            "_entry", F.when(F.col("e").isNotNull(), F.struct("e.credit_tier", "e.category")))
     w = Window.partitionBy("vendor_id").orderBy("as_of").rowsBetween(Window.unboundedPreceding, 0)
-    run = j.select("vendor_id", "as_of",
-                   F.sum(F.coalesce("_n", F.lit(0))).over(w).alias("n"),
-                   F.sum(F.coalesce("_ls", F.lit(0))).over(w).alias("ls"),
-                   F.sum(F.coalesce("_ln", F.lit(0))).over(w).alias("ln"),
-                   F.sum(F.coalesce("_dis", F.lit(0))).over(w).alias("dis"),
-                   F.max("_last").over(w).alias("last"))
-    run = run.where(F.col("n") > 0).join(vm, "vendor_id", "left")
-    late = F.coalesce(round_ratio(F.col("ls"), F.col("ln"), 2, 8), F.lit(0).cast(DecimalType(8, 2)))
-    disp = round_ratio(F.col("dis"), F.col("n"), 4, 6)
-    rec = F.datediff(F.col("as_of"), F.col("last"))
-    pts = (lateness_points(late) + dispute_points(disp) + recency_points(rec)
-           + tier_points(F.col("credit_tier"))).cast("int")
-    return run.select("as_of", "vendor_id", pts.alias("rule_points")).select(
+    sums = {"n": "_n", "ls": "_ls", "ln": "_ln", "dis": "_dis", "po": "_po", "an": "_an", "total": "_as", "squares": "_aq"}
+    run = j.select("vendor_id", "as_of", *[F.sum(F.coalesce(c, F.lit(0))).over(w).alias(n) for n, c in sums.items()],
+                   F.max("_last").over(w).alias("last"), F.min("_low").over(w).alias("low"),
+                   F.max("_high").over(w).alias("high"), F.last("_entry", ignorenulls=True).over(w).alias("entry"))
+    run = run.where(F.col("n") > 0).join(vm, "vendor_id", "left").withColumn("known", F.coalesce("entry", "master"))
+    total, n = F.col("total").cast("double"), F.col("an")
+    spread = F.sqrt(F.greatest((F.col("squares").cast("double") - total * total / n) / (n - 1), F.lit(0.0)))
+    profile = run.select(
+        "as_of", "vendor_id", F.col("n").alias("payment_count"),
+        F.coalesce(round_ratio(F.col("ls"), F.col("ln"), 2, 8), F.lit(0).cast(DecimalType(8, 2))).alias("avg_days_late"),
+        round_ratio(F.col("dis"), F.col("n"), 4, 6).alias("dispute_rate"),
+        F.when((n > 1) & (F.col("low") < F.col("high")), spread).otherwise(0.0).alias("stddev_payment_amount"),
+        F.datediff("as_of", "last").alias("days_since_last_payment"),
+        (F.col("po").cast("double") / F.col("n")).alias("po_to_payment_ratio"), "known.credit_tier", "known.category")
+    points = (lateness_points(F.col("avg_days_late")) + dispute_points(F.col("dispute_rate"))
+              + recency_points(F.col("days_since_last_payment")) + tier_points(F.col("credit_tier")))
+    return profile.withColumn("rule_points", points.cast("int"))
+
+
+def monthly_rule_labels(enriched: DataFrame, purchase_orders: DataFrame, vendor_master: DataFrame,
+                        first=FIRST_MONTH, last=LAST_MONTH) -> DataFrame:
+    """The business-rule label of every vendor as of each month end; see ``monthly_statistics``."""
+    return monthly_statistics(enriched, purchase_orders, vendor_master, None, first, last).select(
         "as_of", "vendor_id", "rule_points", rule_label(F.col("rule_points")).alias("risk_label"))
 
 

@@ -100,8 +100,8 @@ def category_code_map(profile: DataFrame) -> DataFrame:
     return pos.select("category", (F.col("_pos") - 1).cast("int").alias("code"))
 
 
-def vendor_features(profile: DataFrame, code_map: DataFrame) -> DataFrame:
-    """The eight risk-model features per paid vendor, in model order.
+def vendor_features(profile: DataFrame, code_map: DataFrame, keep: tuple[str, ...] = ("vendor_id",)) -> DataFrame:
+    """The eight risk-model features per paid vendor, in model order, after the columns to ``keep``.
 
     A NULL or unmapped category takes code 0; the tier code follows
     ``encode_credit_tier``.
@@ -109,7 +109,7 @@ def vendor_features(profile: DataFrame, code_map: DataFrame) -> DataFrame:
     p = profile.where(F.col("vendor_id").isNotNull())
     j = p.join(code_map.withColumnRenamed("category", "_cat"), F.col("category") == F.col("_cat"), "left")
     return j.select(
-        "vendor_id",
+        *keep,
         F.col("avg_days_late").cast("double").alias("avg_days_late"),
         "payment_count",
         F.col("dispute_rate").cast("double").alias("dispute_rate"),

@@ -94,6 +94,21 @@ def _clean(c: Column) -> Column:
     return F.when(t != "", t)
 
 
+def read_date(text: Column) -> Column:
+    """A calendar date written YYYY-MM-DD, else NULL."""
+    found = F.when(text.rlike(_DATE_RE), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(found.isNotNull() & (F.date_format(found, "yyyy-MM-dd") == text), found)
+
+
+def read_amount(text: Column) -> Column:
+    """An amount that fits DECIMAL(12,2), with two decimals at most, else NULL."""
+    return F.when(text.rlike(_AMOUNT_RE), text.try_cast("decimal(12,2)"))
+
+
+def read_flag(text: Column) -> Column:
+    return F.when(F.lower(text).isin(TRUE_WORDS), F.lit(True)).when(F.lower(text).isin(FALSE_WORDS), F.lit(False))
+
+
 def parse_payment_lines(lines: DataFrame) -> DataFrame:
     """Type landed payment CSV lines and name the first failed check per line.
 
@@ -108,13 +123,7 @@ def parse_payment_lines(lines: DataFrame) -> DataFrame:
         _clean(F.col("payment_date")).alias("_d"), _clean(F.col("amount")).alias("_a"),
         _clean(F.col("is_disputed")).alias("_f"),
     )
-    d = F.col("_d")
-    a = F.col("_a")
-    fl = F.col("_f")
-    pd_ = F.when(d.rlike(_DATE_RE), F.try_to_date(d, "yyyy-MM-dd"))
-    pd_ = F.when(pd_.isNotNull() & (F.date_format(pd_, "yyyy-MM-dd") == d), pd_)
-    pa = F.when(a.rlike(_AMOUNT_RE), F.expr("try_cast(_a AS DECIMAL(12,2))"))
-    pf = F.when(F.lower(fl).isin(TRUE_WORDS), F.lit(True)).when(F.lower(fl).isin(FALSE_WORDS), F.lit(False))
+    pd_, pa, pf = read_date(F.col("_d")), read_amount(F.col("_a")), read_flag(F.col("_f"))
     typed = staged.select(
         "file_name", "line_no", "payment_id", "invoice_id", "vendor_id",
         pd_.alias("payment_date"), pa.cast(DecimalType(12, 2)).alias("amount"),

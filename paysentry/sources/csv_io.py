@@ -3,8 +3,8 @@
 CSV cells are read as text and columns are bound by header name, never by
 position (a schema passed to the CSV reader binds by position). Typing uses
 ANSI ``try_cast``: an empty cell, or an optional extra null token, becomes
-NULL; a cell that does not parse also becomes NULL and is reported by the
-load-constraint checks on the typed table.
+NULL, and so does a cell that does not parse. ``plans.csv_load`` lists such
+cells and refuses the load.
 """
 
 from __future__ import annotations
@@ -17,20 +17,24 @@ from paysentry.sources.snapshots import exists
 from paysentry.sources.tables import SCHEMAS
 
 
-def scan_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a headed CSV file or folder as text and keep ``columns`` by name.
+def scan_csv(spark: SparkSession, path: str, columns: list[str], with_file: bool = False) -> DataFrame:
+    """Read a headed CSV file or folder as text and keep ``columns`` by name, and ``file_name`` if wanted.
 
-    A missing path or a missing column is an error.
+    A missing path or a missing column is an error. A file whose cells hold
+    line breaks is read by one task; a line with an odd number of quotes
+    tells. All others are split.
     """
     if not exists(spark, path):
         raise FileNotFoundError(path)
-    df = (spark.read.option("header", True).option("inferSchema", False).option("multiLine", True)
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    breaks = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    df = (spark.read.option("header", True).option("inferSchema", False).option("multiLine", breaks)
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .option("escape", '"').csv(path))
     missing = [c for c in columns if c not in df.columns]
     if missing:
         raise ValueError(f"{path}: missing columns {missing}")
-    return df.select(*columns)
+    return df.select(*columns, *([F.col("_metadata.file_name").alias("file_name")] if with_file else []))
 
 
 def typed_load(text: DataFrame, table: str, run_ts=None, null_tokens: tuple[str, ...] = ()) -> DataFrame:

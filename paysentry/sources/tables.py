@@ -27,6 +27,10 @@ SCHEMAS: dict[str, StructType] = {
         ("category", StringType()), ("credit_tier", StringType()),
         ("registration_date", DateType()), ("is_active", BooleanType()),
         ("contact_email", StringType()), ("loaded_at", TimestampNTZType())),
+    "vendor_history": _schema(
+        ("entry_id", LongType()), ("vendor_id", StringType()), ("valid_from", DateType()),
+        ("category", StringType()), ("credit_tier", StringType()), ("is_active", BooleanType()),
+        ("recorded_at", TimestampNTZType())),
     "purchase_orders": _schema(
         ("po_id", StringType()), ("vendor_id", StringType()),
         ("po_date", DateType()), ("total_amount", MONEY),

@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 TABLE_NAMES = ["vendor_master", "purchase_orders", "invoices", "payments", "payment_labels",
-               "payment_files", "chat_questions", "digest_log"]
+               "payment_files", "chat_questions", "digest_log", "vendor_history"]
 
 
 def data_dir(scale: str) -> str:
