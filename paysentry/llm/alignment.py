@@ -36,7 +36,7 @@ PART = 1 << 20
 #: Bytes of text that are aligned at once, and tokens that are counted at once.
 BLOCK = 2 << 20
 
-LISTS = ["a_ids", "b_ids", "a_sizes", "b_sizes"]
+ALIGNMENT = ["doc_id", "a_ids", "a_ends", "b_ids", "b_ends"]
 
 # Between words: a space behind another character, with more text behind it.
 _CUT = re.compile(r"(?<=\S) (?=[\s\S])")
@@ -106,8 +106,10 @@ def _back(ids: list[int], known: list[bytes], text: str) -> bool:
     return b"".join([known[t] for t in ids]) == (" " + text).encode()
 
 
-def _words(words: list[str], encoders: Encoders, lengths) -> tuple[dict, np.ndarray]:
-    """Ids and group sizes of some words with the word of each value, and the words that don't come back byte by byte."""
+def _words(words: list[str], encoders: Encoders, lengths) -> tuple[list, np.ndarray]:
+    """Tokens of some words for both sides, with the word of each, and the words that don't come back byte by byte.
+
+    A token is twice its id, plus one where a group ends."""
     text, lost = " ".join(words), np.zeros(len(words), bool)
     sides = encoders.a_words(words), list(chain.from_iterable(encoders.b(words)))
     if not (_back(sides[0], encoders.a_bytes, text) and _back(sides[1], encoders.b_bytes, text)):
@@ -115,34 +117,34 @@ def _words(words: list[str], encoders: Encoders, lengths) -> tuple[dict, np.ndar
             lost[i] = not (_back(encoders.a(word), encoders.a_bytes, word)
                            and _back(encoders.b([word])[0], encoders.b_bytes, word))
         kept = [w for w, bad in zip(words, lost) if not bad]
-        found, _ = _words(kept, encoders, lengths) if kept else ({n: (lost[:0].astype(int),) * 2 for n in LISTS}, lost)
-        return {n: (values, np.flatnonzero(~lost)[of]) for n, (values, of) in found.items()}, lost
+        found = _words(kept, encoders, lengths)[0] if kept else [(np.zeros(0, np.int32), np.zeros(0, np.int64))] * 2
+        return [(tokens, np.flatnonzero(~lost)[of]) for tokens, of in found], lost
     word_ends = np.cumsum([len(w.encode()) + 1 for w in words])
-    frames = []
+    frames, found = [], []
     for ids, known in zip(sides, lengths):
-        ids = np.array(ids, np.int64)
+        ids = np.array(ids, np.int32)
         ends = np.cumsum(known[ids])
         frames.append(pd.DataFrame({"word": np.searchsorted(word_ends, ends), "start": ends - known[ids], "end": ends,
                                     "token": np.arange(len(ids))}, dtype=np.int32))
-    a_last, b_last = common_ends(*frames)
-    (a_word, b_word), (a_ids, b_ids) = (f["word"].to_numpy() for f in frames), (np.array(s, np.int64) for s in sides)
-    return dict(zip(LISTS, ((a_ids, a_word), (b_ids, b_word), (np.diff(a_last, prepend=-1), a_word[a_last]),
-                            (np.diff(b_last, prepend=-1), a_word[a_last])))), lost
+        found.append((2 * ids, frames[-1]["word"].to_numpy()))
+    for (tokens, _), last in zip(found, common_ends(*frames)):
+        tokens[last] += 1
+    return found, lost
 
 
-def _block(rows: tuple[int, ...], texts: tuple[str, ...], encoders: Encoders, lengths) -> tuple[dict, set]:
-    """Ids and group sizes of some parts of texts with the row of each value, and the rows with a word that is lost."""
+def _block(rows: tuple[int, ...], texts: tuple[str, ...], encoders: Encoders, lengths) -> tuple[list, set]:
+    """Tokens of some parts of texts for both sides with the row of each, and the rows with a word that is lost."""
     places: dict[str, int] = {}
     words = [[places.setdefault(w, len(places)) for w in _CUT.split(text)] for text in texts]
-    rows = np.repeat(rows, [len(w) for w in words])
+    rows = np.repeat(np.array(rows, np.int32), [len(w) for w in words])
     words = np.fromiter(chain.from_iterable(words), np.int64, len(rows))
     found, lost = _words(list(places), encoders, lengths)
-    out = {}
-    for name, (values, of) in found.items():
+    out = []
+    for tokens, of in found:
         starts = np.searchsorted(of, np.arange(len(places) + 1))
         counts = np.diff(starts)[words]
         at = np.arange(counts.sum()) + np.repeat(starts[words] - np.cumsum(counts) + counts, counts)
-        out[name] = values.astype(np.int32)[at], np.repeat(rows.astype(np.int32), counts)
+        out.append((tokens[at], np.repeat(rows, counts)))
     return out, set(rows[lost[words]].tolist())
 
 
@@ -173,25 +175,27 @@ def _align(files):
                 found = [_block(*zip(*block), encoders, lengths) for block in blocks if block]
                 lost = set().union(*(rows for _, rows in found))
                 columns = [batch.column("doc_id")[at.start: at.stop]]
-                for name in LISTS:
-                    pieces = [block[name] for block, _ in found]
-                    values, of = (np.concatenate(x) for x in zip(*pieces)) if pieces else (np.zeros(0, np.int64),) * 2
+                for side in (0, 1):
+                    pieces = [block[side] for block, _ in found]
+                    tokens, of = (np.concatenate(x) for x in zip(*pieces)) if pieces else (np.zeros(0, np.int32),) * 2
                     if lost:
                         kept = ~np.isin(of, list(lost))
-                        values, of = values[kept], of[kept]
-                    offsets = np.searchsorted(of, np.arange(len(texts) + 1))
-                    columns.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.int32())))
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", *LISTS])
+                        tokens, of = tokens[kept], of[kept]
+                    cuts = np.searchsorted(of, np.arange(len(texts) + 1))
+                    rows = [tokens[i:j] for i, j in zip(cuts, cuts[1:])]
+                    columns += [pa.array([(r >> 1).astype("<u2").tobytes() for r in rows], pa.binary()),
+                                pa.array([np.packbits(r & 1).tobytes() for r in rows], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=ALIGNMENT)
 
     return run
 
 
 def align_tokens(docs: DataFrame, tokenizer_dir: str | None = None, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
-    """Token ids of both sides for every text, with the number of tokens that each group has on either side.
+    """Token ids of both sides for every text, and which of them end a group.
 
-    Returns a row per input row: doc_id, a_ids, b_ids, a_sizes and b_sizes; the first group is the first a_sizes[0] of a_ids
-    and the first b_sizes[0] of b_ids, and so on. Null and empty texts, and those that either tokenizer doesn't give back
+    Returns a row per input row: doc_id, a_ids, a_ends, b_ids and b_ends. Ids are 16-bit little-endian numbers, ends a bit for
+    each token, the highest bit of a byte first; ``unpack`` reads both. The n-th groups of both sides belong together. Null and empty texts, and those that either tokenizer doesn't give back
     byte by byte (SentencePiece turns U+2581 into a space), have no tokens. Rows without an id and repeated rows are encoded
     like any other; other columns are ignored; no documents give no rows.
 
@@ -203,78 +207,70 @@ def align_tokens(docs: DataFrame, tokenizer_dir: str | None = None, id_col: str
           open(f"{folder}/byte_bpe_50k.json", encoding="utf-8") as tokenizer):
         files = docs.sparkSession.sparkContext.broadcast((ranks.read(), tokenizer.read(), pieces.read()))
     return map_arrow(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")), _align(files),
-                     ", ".join(["doc_id long", *(f"{name} array<int>" for name in LISTS)]))
+                     "doc_id long, a_ids binary, a_ends binary, b_ids binary, b_ends binary")
 
 
-def _values(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """All values of a list column and the offsets of its rows."""
-    offsets = column.offsets.to_numpy().astype(np.int64)
-    return column.values.to_numpy()[offsets[0]: offsets[-1]].astype(np.int64), offsets - offsets[0]
+def unpack(ids: pa.Array, ends: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All ids of a column and whether each ends a group, with the offsets of the rows."""
+    ids = ids.to_pylist()
+    counts = np.array([len(x) // 2 for x in ids], np.int64)
+    bits = [np.unpackbits(np.frombuffer(e, np.uint8), count=n) for e, n in zip(ends.to_pylist(), counts)]
+    return (np.frombuffer(b"".join(ids), "<u2").astype(np.int64), np.concatenate([np.zeros(0, np.uint8), *bits]).astype(bool),
+            np.concatenate(([0], np.cumsum(counts))))
 
 
-def _shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of all batches, a bounded number of tokens at a time."""
+def _shares(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Ids and both unpacked sides of all rows, a bounded number of tokens at a time."""
     for batch in batches:
-        for at in slices(np.diff(batch.column("a_ids").offsets.to_numpy().astype(np.int64)), BLOCK):
-            yield batch.slice(at.start, at.stop - at.start)
+        for at in slices(pc.binary_length(batch.column("a_ids")).to_numpy().astype(np.int64), BLOCK):
+            _, a_ids, a_ends, b_ids, b_ends = (batch.column(c)[at.start: at.stop] for c in ALIGNMENT)
+            yield batch.column("doc_id")[at.start: at.stop], unpack(a_ids, a_ends), unpack(b_ids, b_ends)
 
 
-def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The last tokens of every group as one number, and the offsets of the rows."""
-    (a_ids, _), (b_ids, _) = _values(batch.column("a_ids")), _values(batch.column("b_ids"))
-    (a_sizes, offsets), (b_sizes, _) = _values(batch.column("a_sizes")), _values(batch.column("b_sizes"))
-    return (b_ids[np.cumsum(b_sizes) - 1] << 32) + a_ids[np.cumsum(a_sizes) - 1], offsets
+def _links(a: tuple, b: tuple) -> np.ndarray:
+    """The last tokens of every group as one number."""
+    return (b[0][b[1]] << 32) + a[0][a[1]]
 
 
 def link_counts(alignments: DataFrame) -> DataFrame:
     """How often each pair of tokens is linked in all texts: columns link (b's id * 2^32 + a's id) and n."""
     def run(batches):
-        for batch in _shares(batches):
-            links, n = np.unique(_links(batch)[0], return_counts=True)
+        for _, a, b in _shares(batches):
+            links, n = np.unique(_links(a, b), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(links), pa.array(n)], names=["link", "n"])
 
-    found = map_arrow(alignments.select(*LISTS), run, "link long, n long")
+    found = map_arrow(alignments.select(*ALIGNMENT), run, "link long, n long")
     return found.groupBy("link").agg(F.sum("n").alias("n"))
 
 
-def _names(size: int) -> list[np.ndarray]:
-    """Every id in decimal, with what may follow it."""
-    return [np.array([f"{i}{mark}" for i in range(size)], dtype=object) for mark in ",|;"]
-
-
-def _written(a_ids, b_ids, a_sizes, b_sizes, names) -> str:
+def _written(a_ids, a_ends, b_ids, b_ends, names) -> str:
     """Groups as text, like ``a1,a2|b1;a3|b2,b3``."""
     comma, bar, semicolon = names
-    a_end, b_end = np.cumsum(a_sizes), np.cumsum(b_sizes)
+    a_last, b_last = np.flatnonzero(a_ends), np.flatnonzero(b_ends)
+    a_sizes, b_sizes = np.diff(a_last, prepend=-1), np.diff(b_last, prepend=-1)
     out = np.empty(len(a_ids) + len(b_ids), dtype=object)
-    a_at = np.arange(len(a_ids)) + np.repeat(b_end - b_sizes, a_sizes)
-    b_at = np.arange(len(b_ids)) + np.repeat(a_end, b_sizes)
+    a_at = np.arange(len(a_ids)) + np.repeat(b_last + 1 - b_sizes, a_sizes)
+    b_at = np.arange(len(b_ids)) + np.repeat(a_last + 1, b_sizes)
     out[a_at], out[b_at] = comma[a_ids], comma[b_ids]
-    out[a_at[a_end - 1]], out[b_at[b_end - 1]] = bar[a_ids[a_end - 1]], semicolon[b_ids[b_end - 1]]
+    out[a_at[a_last]], out[b_at[b_last]] = bar[a_ids[a_last]], semicolon[b_ids[b_last]]
     return "".join(out.tolist())[:-1]
 
 
 def _measure(counts):
     def run(batches):
         links, n, best = counts.value
-        names = _names(0)
-        for batch in _shares(batches):
-            found, offsets = _links(batch)
-            at = np.searchsorted(links, found)
+        names = [np.array([f"{i}{mark}" for i in range(1 << 16)], dtype=object) for mark in ",|;"]
+        for doc_ids, a, b in _shares(batches):
+            at = np.searchsorted(links, _links(a, b))
+            offsets = np.concatenate(([0], np.cumsum(a[1])))[a[2]]
             totals = [np.diff(np.concatenate(([0], np.cumsum(x)))[offsets]) for x in (n[at], best[at])]
-            (a_ids, a), (b_ids, b) = _values(batch.column("a_ids")), _values(batch.column("b_ids"))
-            a_sizes, b_sizes = (_values(batch.column(c))[0] for c in ("a_sizes", "b_sizes"))
-            size = max(a_ids.max(initial=0), b_ids.max(initial=0)) + 1
-            names = names if size <= len(names[0]) else _names(size)
             digests = []
-            for i in range(batch.num_rows):
-                of = slice(offsets[i], offsets[i + 1])
-                text = a[i] < a[i + 1] and _written(a_ids[a[i]: a[i + 1]], b_ids[b[i]: b[i + 1]], a_sizes[of], b_sizes[of],
-                                                    names)
+            for i, j, k, m in zip(a[2], a[2][1:], b[2], b[2][1:]):
+                text = i < j and _written(a[0][i:j], a[1][i:j], b[0][k:m], b[1][k:m], names)
                 digests.append(hashlib.sha256(text.encode()).hexdigest() if text else "")
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *map(pa.array, (np.diff(a), np.diff(b), np.diff(offsets), np.diff(offsets),
-                                                         totals[1], totals[0])), pa.array(digests)],
+                [doc_ids, *map(pa.array, (np.diff(a[2]), np.diff(b[2]), np.diff(offsets), np.diff(offsets), totals[1],
+                                          totals[0])), pa.array(digests, pa.string())],
                 names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
 
     return run

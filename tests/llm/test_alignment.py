@@ -65,11 +65,13 @@ def test_alignments_equal_common_ends(spark):
     assert {r[0]: tuple(r)[1:] for r in found} == dict(zip([i for i, _, _ in rows], expected))
 
 
-def test_ids_and_sizes(spark):
+def test_ids_and_ends(spark):
     docs = spark.createDataFrame([(1, "hello there"), (2, None)], "doc_id long, text string")
-    rows = {r.doc_id: r for r in align_tokens(docs).collect()}
-    assert sum(rows[1].a_sizes) == len(rows[1].a_ids) and sum(rows[1].b_sizes) == len(rows[1].b_ids) > 0
-    assert rows[2].a_ids == rows[2].b_sizes == []
+    found = align_tokens(docs).toArrow()
+    sides = [alignment.unpack(found[f"{side}_ids"], found[f"{side}_ends"]) for side in "ab"]
+    for ids, ends, offsets in sides:
+        assert len(ids) == len(ends) == max(offsets) > 0 and ends[-1]
+    assert sides[0][1].sum() == sides[1][1].sum()
     assert align_tokens(docs.limit(0)).count() == 0
     assert measure_alignments(align_tokens(docs.limit(0))).count() == 0
 
@@ -91,4 +93,4 @@ def test_a_long_text_is_encoded_in_parts(monkeypatch):
     cut = list(parts(text))
     assert len(cut) > 10 and " ".join(cut) == text
     assert pa.Table.from_batches(alignment._align(files)([texts])).to_pylist() == whole
-    assert len(whole[0]["a_ids"]) > 500 and whole[1]["a_ids"] == []
+    assert len(whole[0]["a_ids"]) > 1000 and whole[1]["a_ids"] == b""
