@@ -16,7 +16,10 @@ from paysentry.sources.tables import Tables
 
 def clean_copy(spark: SparkSession, src: str, dst: str) -> None:
     t = Tables(spark, src)
-    short = lambda c, n: F.length(F.col(c)) <= n
+
+    def short(column, most):
+        return F.length(F.col(column)) <= most
+
     vm = (t.vendor_master.where(F.col("vendor_id").isNotNull() & short("vendor_id", 50))
           .dropDuplicates(["vendor_id"])
           .withColumn("vendor_name", F.substring(F.coalesce("vendor_name", F.lit("unnamed")), 1, 200))
