@@ -18,6 +18,7 @@ from pyspark.sql.types import DecimalType
 from paysentry.functions.columns import PAYMENT_FEATURES, anomaly_type, lit_ts
 from paysentry.models.isolation_forest import IsolationForest, IsolationForestModel
 from paysentry.operators import flags as fl
+from paysentry.operators.monitoring import score_profile
 from paysentry.plans.context import RunContext
 from paysentry.plans.core import context, marts_dir
 from paysentry.session import dataset_tag, work_dir
@@ -48,6 +49,7 @@ def train_anomaly_model(spark: SparkSession, ctx: RunContext, path: str, num_tre
     model.save(spark, path)
     scored = model.score(feats).persist()
     summary = scored.agg(F.count(F.lit(1)).alias("n"), F.count_if("flagged").alias("k")).first()
+    snapshots.replace_table(score_profile(scored.select(F.col("anomaly_score").alias("score"))), f"{path}/score_profile")
     rate = round(summary["k"] / summary["n"], 4) if summary["n"] else 0.0
     record_fit(spark, path,
                {"model": "isolation_forest", "contamination": contamination, "n_estimators": num_trees,
