@@ -26,7 +26,7 @@ from paysentry.llm.storage import map_arrow, settle
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The fast encoder overflows its stack on runs of about a million white-space characters; runs from here on go the other way.
 LONG_SPACE = 100_000
-#: Parts in which pieces of one length are ranked.
+#: Parts in which pieces of one length are ranked. Only pieces that leave room are, at most one of each document.
 BUCKETS = 64
 
 
@@ -180,6 +180,10 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, id_col: str = "doc_i
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     pieces = settle(map_arrow(docs, _pieces(vocabulary, size, end_id, with_ids), "doc_id long, piece int, start long, length long, "
                                                                             "ids_crc32 long, ids binary"))
+    # A full sequence needs no partner: it stays where it is, and its number is of no other sequence.
+    full = pieces.where(F.col("length") == size).select("*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"),
+                                                        F.lit(0).cast("long").alias("offset"))
+    pieces = pieces.where(F.col("length") < size)
     bucket = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(BUCKETS))
     counts = pieces.groupBy("length", bucket.alias("bucket")).count()
     before = Window.partitionBy("length").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -204,8 +208,8 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, id_col: str = "doc_i
               .join(F.broadcast(counts.select("length", "bucket", "before")), ["length", "bucket"]))
     ranked = ranked.select("doc_id", "piece", "start", "length", "ids_crc32", "ids", (F.col("rank") + F.col("before"))
                            .cast("long").alias("rank"))
-    return map_arrow(ranked, _places(plan), "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary, "
-                                            "sequence_id long, offset long")
+    return full.union(map_arrow(ranked, _places(plan), "doc_id long, piece int, start long, length long, ids_crc32 long, "
+                                                       "ids binary, sequence_id long, offset long"))
 
 
 def packed_documents(spark, tables_dir: str) -> DataFrame:
