@@ -15,7 +15,7 @@ from paysentry.llm.fingerprints import fingerprint_neighbours
 from paysentry.llm.licences import TEMPLATES, find_licences
 from paysentry.llm.main_text import blocks, main_text
 from paysentry.llm.mixing import cyclic_weights, mix
-from paysentry.llm.ngram_join import near_duplicates
+from paysentry.llm.ngram_join import near_duplicates, texts_of
 from paysentry.llm.packing import pack
 from paysentry.llm.passages import remove_repeated_passages
 from paysentry.llm.quality import quality
@@ -275,3 +275,12 @@ def test_fingerprints_without_ids(spark):
     found = fingerprint_neighbours(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
     assert sorted(r.n_chars for r in found) == sorted(len(t) for _, t in rows)
     assert sum(r.doc_id is None for r in found) == 20
+
+
+def test_only_texts_with_a_likeness_are_shuffled(spark):
+    docs = spark.range(4000).selectExpr("id row_key", "concat('text ', id) text")
+    members = spark.createDataFrame([(7, 1), (9, 2)], "row_key long, set_id long")
+    found = texts_of(docs, members)
+    assert sorted((r.row_key, r.set_id, r.text) for r in found.collect()) == [(7, 1, "text 7"), (9, 2, "text 9")]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join Inner") < plan.index("Join LeftSemi") < plan.index("concat(")
