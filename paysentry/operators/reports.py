@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from paysentry.functions.columns import RISK_LABELS
 from paysentry.operators.ordering import with_position
+from paysentry.session import checkpoint_root
 
 
 def risk_distribution(scored: DataFrame) -> DataFrame:
@@ -73,9 +74,12 @@ def tier_samples(scored: DataFrame, n_medium: int = 5, n_low: int = 5) -> DataFr
 
     Positions are 1-based within each label in the stated order, ties by
     vendor_id. Only the high list grows with the data; it is numbered by a
-    distributed sort.
+    distributed sort. The scores are kept in the checkpoint folder, as each
+    label reads them.
     """
     cols = ["vendor_id", "vendor_name", "category", "risk_score"]
+    checkpoint_root(scored.sparkSession)
+    scored = scored.select("risk_label", *cols).checkpoint()
     high = with_position(scored.where(F.col("risk_label") == "high").select(*cols),
                          [F.desc_nulls_last("risk_score"), F.asc("vendor_id")], "position")
     med_order = [F.desc_nulls_last("risk_score"), F.asc("vendor_id")]

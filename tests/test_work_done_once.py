@@ -36,3 +36,11 @@ def test_current_payments_shuffle_each_value_once(spark):
     assert found.schema["amount"].dataType == SCHEMAS["payments"]["amount"].dataType
     packed = found._jdf.queryExecution().optimizedPlan().toString().split("min(")[1].split("AS best")[0]
     assert packed.count("vendor_id#") == 2  # whether it is null, and the value
+
+
+def test_tier_samples_compute_the_scores_once(spark):
+    rows = [(f"V{i:02d}", "name", "IT", ("high", "medium", "low")[i % 3], i / 30) for i in range(30)]
+    seen = spark.sparkContext.accumulator(0)
+    scored = spark.createDataFrame(rows, "vendor_id string, vendor_name string, category string, risk_label string, risk_score double")
+    found = tier_samples(counted(scored, seen)).collect()
+    assert len(found) == 20 and seen.value == 30
