@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from paysentry.models.lateness import fit_lateness, forecast_lateness
 from paysentry.plans.anomaly import model_dir, record_fit
 from paysentry.plans.core import context
+from paysentry.session import new_run_dir
 from paysentry.sources import snapshots
 
 
@@ -40,7 +41,9 @@ def late_payment_forecast(spark: SparkSession, tables_dir: str, as_of: dt.date =
     Saves the fitted model with its parameters and its error on held-back invoices."""
     ctx = context(spark, tables_dir, materialize=False)
     day = F.lit(as_of)
-    known = with_first_payment(ctx.t.invoices, ctx.current_rows.where(F.col("payment_date") <= day))
+    folder = new_run_dir(spark, "first_payments")  # read by the fit, its test and the forecast
+    with_first_payment(ctx.t.invoices, ctx.current_rows.where(F.col("payment_date") <= day)).write.parquet(folder)
+    known = spark.read.parquet(folder)
     path = model_dir(spark, tables_dir, f"lateness-{as_of}")
     paid = known.where("paid_on is not null")
     snapshots.replace_table(fit_lateness(paid), f"{path}/counts")

@@ -44,3 +44,11 @@ def test_tier_samples_compute_the_scores_once(spark):
     scored = spark.createDataFrame(rows, "vendor_id string, vendor_name string, category string, risk_label string, risk_score double")
     found = tier_samples(counted(scored, seen)).collect()
     assert len(found) == 20 and seen.value == 30
+
+
+def test_forecast_reads_the_payments_once(spark, scratch, monkeypatch):
+    seen, plain = spark.sparkContext.accumulator(0), forecast.with_first_payment
+    monkeypatch.setattr(forecast, "with_first_payment", lambda *tables: counted(plain(*tables), seen))
+    rows = edge_case_rows()
+    forecast.late_payment_forecast(spark, write_tables(spark, scratch, rows)).collect()
+    assert seen.value == len(rows["invoices"])
