@@ -52,3 +52,26 @@ def test_forecast_reads_the_payments_once(spark, scratch, monkeypatch):
     rows = edge_case_rows()
     forecast.late_payment_forecast(spark, write_tables(spark, scratch, rows)).collect()
     assert seen.value == len(rows["invoices"])
+
+
+def test_scoring_holds_few_rows_at_once():
+    rng = np.random.default_rng(3)
+    X = np.round(rng.normal(size=(30_000, 3)), 1)
+    columns = ["node", "feature", "threshold", "left", "right", "size", "depth"]
+    trees = [pd.DataFrame(grow_tree(X[k:k + n], rng, 6), columns=columns).assign(tree=k) for k, n in enumerate([64, 1] * 20)]
+    model = IsolationForestModel(["a", "b", "c"], [0] * 3, [1] * 3, pd.concat(trees), 64, 0.5, {})
+    tracemalloc.start()
+    scores = model.score_matrix(X, model._flat)
+    assert tracemalloc.get_traced_memory()[1] < 8 << 20
+    tracemalloc.stop()
+
+    def path(tree, x):
+        node = tree.iloc[0]
+        while node.left >= 0:
+            node = tree.iloc[int(node.left if x[int(node.feature)] < node.threshold else node.right)]
+        return node.depth + (2 * (np.log(node["size"] - 1) + 0.5772156649) - 2 * (node["size"] - 1) / node["size"]
+                             if node["size"] > 2 else float(node["size"] == 2))
+
+    c = 2 * (np.log(63) + 0.5772156649) - 2 * 63 / 64
+    for i in (0, 7, 29_999):
+        assert np.isclose(scores[i], 2 ** (-np.mean([path(t, X[i]) for t in trees]) / c))
