@@ -1,129 +1,75 @@
 """Numbering each vendor's payments of a day while their lines land.
 
-Two keyed states of Structured Streaming follow each other. The first keeps
-the first line of each payment. The second keeps the payments of each vendor
-and day in their order; it answers with the place of every payment whose
-place is new or has changed. A batch costs what it brings: lines that arrive
-in order only extend a count and a sum, and an earlier line that arrives late
-renumbers the payments of its day that come after it. Nothing is dropped for
-lateness, so the final places depend neither on the order of arrival nor on
-the batches. Memory is needed for one vendor's payments of one day at most.
-
-States and progress are kept in the checkpoint. The answers of a batch go to a
-folder named by its id, which a replay overwrites.
+Two tables grow with the stream, one folder per batch, which a replay
+overwrites. ``payments`` has the first line of each payment; a line that
+arrives late but stands earlier adds a row, and the smallest row counts.
+``places`` has the places of all payments of the vendor-days that a batch has
+changed; a payment's latest answer counts. Nothing is dropped for lateness, so
+the final places depend neither on the order of arrival nor on the batches.
+All steps are Spark aggregations, joins and windows, none calls Python for each
+payment. A batch after the first also reads the payments kept so far.
+
+Progress is kept in the checkpoint of the stream.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor
 
 from paysentry.operators.payments import parse_payment_lines
-from paysentry.session import ship_package
-
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-#: Where a line stands: stamps are texts, which sort like their times.
-ORDER = "received_at string, file_name string, line_no long"
-LINE = f"{ORDER}, vendor_id string, day string, cents long"
-CHANGE = f"payment_id string, {LINE}, added boolean"
-PLACE = "payment_id string, vendor_id string, day string, received_at string, cents long, place long, day_cents long"
-
-
-class FirstLines(StatefulProcessor):
-    """Keeps the first line of a payment; answers with what that adds to a vendor's day and takes from another."""
-
-    def init(self, handle) -> None:
-        self.first = handle.getValueState("first", LINE)
-
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        old = self.first.get()
-        old = tuple(old) if old is not None else None
-        new = min((tuple(r)[1:] for r in rows), key=lambda line: line[:3])
-        if old is None or new[:3] < old[:3]:
-            self.first.update(new)
-            if old is not None:
-                yield _row(CHANGE, key[0], *old, False)
-            yield _row(CHANGE, key[0], *new, True)
-
-    def close(self) -> None:
-        pass
-
-
-class DayPlaces(StatefulProcessor):
-    """Keeps the payments of a vendor's day in order; answers with every place that is new or has changed."""
-
-    def init(self, handle) -> None:
-        self.payments = handle.getListState("payments", f"{ORDER}, payment_id string, cents long")
-        self.last = handle.getValueState("last", f"{ORDER}, place long, day_cents long")
-
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        added, removed = [], set()
-        for r in rows:
-            line = (r.received_at, r.file_name, r.line_no, r.payment_id, r.cents)
-            if r.added:
-                added.append(line)
-            else:
-                removed.add(line[:4])
-        added.sort(key=lambda line: line[:4])
-        last = self.last.get()
-        *end, place, total = last if last is not None else (None, None, None, 0, None)
-        if not removed and (last is None or added[0][:3] > tuple(end)):
-            self.payments.appendList(added)
-            tail = added
-        else:
-            known = [tuple(p) for p in self.payments.get()]
-            changed = min([*removed, *(line[:4] for line in added)])
-            everything = sorted([p for p in known if p[:4] not in removed] + added, key=lambda line: line[:4])
-            before = [p for p in everything if p[:4] < changed]
-            tail = everything[len(before):]
-            place, total = len(before), _sum(p[4] for p in before)
-            end = before[-1][:3] if before else end
-            if everything:
-                self.payments.put(everything)
-            else:
-                self.payments.clear()
-                self.last.clear()
-                return
-        for line in tail:
-            place, total, end = place + 1, _sum((total, line[4])), line[:3]
-            yield _row(PLACE, line[3], key[0], key[1], line[0], line[4], place, total)
-        self.last.update((*end, place, total))
-
-    def close(self) -> None:
-        pass
-
-
-def _sum(amounts) -> int | None:
-    known = [a for a in amounts if a is not None]
-    return sum(known) if known else None
-
-
-def _row(schema: str, *values) -> Row:
-    return Row(*[field.split()[0] for field in schema.split(", ")])(*values)
-
-
-def day_places(lines: DataFrame) -> DataFrame:
-    """A stream of landed lines as a stream of payments' places in their vendor's day."""
-    ship_package(lines.sparkSession)
-    valid = parse_payment_lines(lines).where("error is null and vendor_id is not null and payment_date is not null").select(
-        "payment_id", F.col("received_at").cast("string").alias("received_at"), "file_name", F.col("line_no").cast("long").alias("line_no"),
-        "vendor_id", F.col("payment_date").cast("string").alias("day"), (F.col("amount") * 100).cast("long").alias("cents"))
-    changes = valid.groupBy("payment_id").transformWithState(FirstLines(), CHANGE, "Append", "none")
-    return changes.groupBy("vendor_id", "day").transformWithState(DayPlaces(), PLACE, "Append", "none")
+from paysentry.sources import snapshots
+
+#: Where a line stands among all others.
+ORDER = ["received_at", "file_name", "line_no"]
+LINE = [*ORDER, "vendor_id", "payment_date", "amount"]
+PLACE = ("payment_id string, vendor_id string, payment_date date, received_at timestamp_ntz, amount decimal(12,2), place long, "
+         "day_amount decimal(22,2)")
+
+
+def first_lines(lines: DataFrame) -> DataFrame:
+    """The first line of each payment."""
+    return lines.groupBy("payment_id").agg(F.min(F.struct(*LINE)).alias("first")).select("payment_id", "first.*")
+
+
+def moved_payments(lines: DataFrame, kept: DataFrame) -> DataFrame:
+    """First lines that are new or stand before the one kept, with the vendor and day that the payment leaves."""
+    old = kept.select(F.col("payment_id").alias("_id"), F.struct(*ORDER).alias("_old"), F.col("vendor_id").alias("left_vendor"),
+                      F.col("payment_date").alias("left_date"))
+    joined = first_lines(lines).join(old, F.col("payment_id") == F.col("_id"), "left")
+    return joined.where(F.col("_id").isNull() | (F.struct(*ORDER) < F.col("_old"))).drop("_id", "_old")
+
+
+def day_places(payments: DataFrame) -> DataFrame:
+    """Each payment's place in its vendor's day and the day's amount up to it."""
+    day = Window.partitionBy("vendor_id", "payment_date").orderBy(*ORDER, "payment_id")
+    so_far = day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return payments.select("payment_id", "vendor_id", "payment_date", "received_at", "amount",
+                           F.row_number().over(day).cast("long").alias("place"), F.sum("amount").over(so_far).alias("day_amount"))
 
 
 def follow_day_places(lines: DataFrame, state_dir: str, available_now: bool = True):
     """Start writing places to ``state_dir``; a restart goes on where the last run ended."""
-    lines.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    spark, kept_dir = lines.sparkSession, f"{state_dir}/payments"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{state_dir}/places/batch_id={batch_id}")
-
-    writer = (day_places(lines).writeStream.outputMode("append").foreachBatch(write)
-              .option("checkpointLocation", f"{state_dir}/checkpoint"))
+        valid = parse_payment_lines(batch).where("error is null and vendor_id is not null and payment_date is not null")
+        goes_on = any(int(b) < batch_id for b in snapshots.partition_values(spark, kept_dir, "batch_id"))
+        if goes_on:
+            # The batch belongs to the stream's own session, so it meets the kept payments there.
+            kept = batch.sparkSession.read.parquet(kept_dir).where(F.col("batch_id") < batch_id)
+            moved = moved_payments(valid, first_lines(kept))
+        else:
+            moved = first_lines(valid).withColumns({"left_vendor": F.lit(None).cast("string"), "left_date": F.lit(None).cast("date")})
+        moved.write.mode("overwrite").parquet(f"{kept_dir}/batch_id={batch_id}")
+        payments = moved = spark.read.parquet(f"{kept_dir}/batch_id={batch_id}")
+        if goes_on:
+            days = moved.select("vendor_id", "payment_date").union(moved.select("left_vendor", "left_date"))
+            known = spark.read.parquet(kept_dir).where(F.col("batch_id") <= batch_id)
+            payments = first_lines(known).join(days, ["vendor_id", "payment_date"], "left_semi")
+        day_places(payments).write.mode("overwrite").parquet(f"{state_dir}/places/batch_id={batch_id}")
+
+    writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", f"{state_dir}/checkpoint")
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
@@ -131,10 +77,4 @@ def current_places(places: DataFrame, hold_from: int = 8) -> DataFrame:
     """Each payment's place by its latest answer; ``hold`` marks those from place ``hold_from`` on."""
     rest = [c for c in places.columns if c not in ("payment_id", "batch_id")]
     latest = places.groupBy("payment_id").agg(F.max_by(F.struct(*rest), "batch_id").alias("p")).select("payment_id", "p.*")
-
-    def money(cents: str, digits: int):
-        return (F.col(cents).cast("decimal(22,0)") / 100).cast(f"decimal({digits},2)")
-
-    return latest.select("payment_id", "vendor_id", F.col("day").cast("date").alias("payment_date"),
-                         F.col("received_at").cast("timestamp_ntz").alias("received_at"), money("cents", 12).alias("amount"),
-                         "place", money("day_cents", 22).alias("day_amount"), (F.col("place") >= hold_from).alias("hold"))
+    return latest.withColumn("hold", F.col("place") >= hold_from)
