@@ -50,6 +50,19 @@ def test_every_landed_payment_gets_a_verdict_and_a_cleared_one_loses_its_flag(sp
     assert [r["payment_id"] for r in streams.current_flags(scores).collect()] == ["L2"]
 
 
+def test_only_landed_payments_are_joined_with_invoices(spark, ctx, monkeypatch):
+    model, _ = anomaly.train_anomaly_model(spark, ctx, tempfile.mkdtemp(prefix="run-model-"), num_trees=5)
+    src, state = tempfile.mkdtemp(prefix="run-landing-"), tempfile.mkdtemp(prefix="run-scored-")
+    # a made-up delivery for a vendor that has stored payments
+    _lines(spark, [("a.csv", 2, "L1", "N1", "V1", "2024-07-01", "900", "false", RX)]).write.parquet(f"{src}/a.parquet")
+    joined, enrich = [], pay.enrich_payments
+    monkeypatch.setattr(pay, "enrich_payments", lambda current, invoices: joined.append(current.count()) or enrich(current, invoices))
+    hook = streams.anomaly_scorer(model, ctx.t.payments, ctx.t.invoices, f"{state}/scores", RX)
+    LandedPaymentStream(spark, src, state, on_batch=[hook]).run_available()
+    assert joined == [1]
+    assert ctx.t.payments.where("vendor_id = 'V1'").count() > 1
+
+
 @pytest.mark.parametrize("writes", [0, 1, 2, 3])
 def test_a_merge_stopped_between_writes_continues_as_if_uninterrupted(spark, ctx, monkeypatch, writes):
     # made-up lines, one of them deliberately malformed
