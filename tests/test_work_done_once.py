@@ -11,6 +11,7 @@ from fixtures import edge_case_rows, write_tables
 from paysentry.models.isolation_forest import IsolationForestModel, grow_tree
 from paysentry.operators.payments import current_payments
 from paysentry.operators.reports import tier_samples
+from paysentry.operators.quality import check_unique, dealt_by
 from paysentry.plans import forecast
 from paysentry.sources.tables import SCHEMAS
 
@@ -75,3 +76,9 @@ def test_scoring_holds_few_rows_at_once():
     c = 2 * (np.log(63) + 0.5772156649) - 2 * 63 / 64
     for i in (0, 7, 29_999):
         assert np.isclose(scores[i], 2 ** (-np.mean([path(t, X[i]) for t in trees]) / c))
+
+
+def test_a_task_holds_a_bounded_number_of_keys(spark):
+    keys = spark.range(25).selectExpr("cast(id % 24 as string) k")
+    assert dealt_by(keys, "k", 10).rdd.getNumPartitions() == 3
+    assert [tuple(r) for r in check_unique({"t": keys}, [("t", "k")]).collect()] == [("t.k", "0", 2)]
