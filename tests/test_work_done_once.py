@@ -12,7 +12,7 @@ from paysentry.models.isolation_forest import IsolationForestModel, grow_tree
 from paysentry.operators.payments import current_payments
 from paysentry.operators.reports import tier_samples
 from paysentry.operators.quality import check_unique, dealt_by
-from paysentry.plans import forecast
+from paysentry.plans import forecast, quality
 from paysentry.sources.tables import SCHEMAS
 
 
@@ -82,3 +82,11 @@ def test_a_task_holds_a_bounded_number_of_keys(spark):
     keys = spark.range(25).selectExpr("cast(id % 24 as string) k")
     assert dealt_by(keys, "k", 10).rdd.getNumPartitions() == 3
     assert [tuple(r) for r in check_unique({"t": keys}, [("t", "k")]).collect()] == [("t.k", "0", 2)]
+
+
+def test_tables_are_compared_in_one_pass(spark):
+    seen = spark.sparkContext.accumulator(0)
+    left, right = [("a", 1), ("a", 1), ("b", None), ("c", 3)], [("a", 1), ("b", None), ("c", 4), ("c", 4), (None, None)]
+    frames = [counted(spark.createDataFrame(rows, "k string, v int"), seen) for rows in (left, right)]
+    assert quality.compare_rows(*frames) == (4, 5, 5) and seen.value == 9
+    assert quality.compare_rows(*[f.limit(0) for f in frames]) == (0, 0, 0)
