@@ -1,6 +1,8 @@
 """Shared inputs are computed once and values aren't shuffled or held twice. All rows are made up for the tests."""
 
 import datetime as dt
+import itertools
+import random
 import tracemalloc
 from decimal import Decimal
 
@@ -11,6 +13,7 @@ from fixtures import edge_case_rows, write_tables
 from paysentry.models.isolation_forest import IsolationForestModel, grow_tree
 from paysentry.operators.payments import current_payments
 from paysentry.operators.reports import tier_samples
+from paysentry.operators.matching import payments_to_search, repeated_payments
 from paysentry.operators.quality import check_unique, dealt_by
 from paysentry.plans import forecast, quality
 from paysentry.sources.tables import SCHEMAS
@@ -90,3 +93,17 @@ def test_tables_are_compared_in_one_pass(spark):
     frames = [counted(spark.createDataFrame(rows, "k string, v int"), seen) for rows in (left, right)]
     assert quality.compare_rows(*frames) == (4, 5, 5) and seen.value == 9
     assert quality.compare_rows(*[f.limit(0) for f in frames]) == (0, 0, 0)
+
+
+def test_few_payments_are_searched_in_a_second_bin(spark):
+    rng = random.Random(5)
+    rows = [(f"P{i:04d}", rng.choice("VW"), rng.choice([None, "I1", "I2"]), dt.date(1969, 11, 1) + dt.timedelta(rng.randrange(200)),
+             Decimal(rng.randrange(1, 9000)) / 100) for i in range(1500)]
+    p = spark.createDataFrame(rows, "payment_id string, vendor_id string, invoice_id string, payment_date date, amount decimal(12,2)")
+    assert payments_to_search(p, 100, 30)[1].count() < 2 * len(rows)
+    best = {}
+    for a, b in itertools.permutations(rows, 2):
+        if a[1] == b[1] and abs(a[4] - b[4]) <= 1 and 0 <= (a[3] - b[3]).days <= 30 and (b[3] < a[3] or b[0] < a[0]):
+            best[a[0]] = max(best.get(a[0], (False,)), (a[2] is not None and a[2] == b[2], b[3], b[0]))
+    found = {r.payment_id: (r.same_invoice, r.original_payment_id) for r in repeated_payments(p).collect()}
+    assert found == {k: (v[0], v[2]) for k, v in best.items()} and len(found) > 500
