@@ -8,14 +8,16 @@ from decimal import Decimal
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from fixtures import edge_case_rows, write_tables
 from paysentry.models.isolation_forest import IsolationForestModel, grow_tree
 from paysentry.operators.payments import current_payments
 from paysentry.operators.reports import tier_samples
+from paysentry.operators import payments as pay
 from paysentry.operators.matching import payments_to_search, repeated_payments
 from paysentry.operators.quality import check_unique, dealt_by
-from paysentry.plans import forecast, quality
+from paysentry.plans import forecast, matching, quality
 from paysentry.sources.tables import SCHEMAS
 
 
@@ -81,10 +83,13 @@ def test_scoring_holds_few_rows_at_once():
         assert np.isclose(scores[i], 2 ** (-np.mean([path(t, X[i]) for t in trees]) / c))
 
 
-def test_a_task_holds_a_bounded_number_of_keys(spark):
-    keys = spark.range(25).selectExpr("cast(id % 24 as string) k")
-    assert dealt_by(keys, "k", 10).rdd.getNumPartitions() == 3
-    assert [tuple(r) for r in check_unique({"t": keys}, [("t", "k")]).collect()] == [("t.k", "0", 2)]
+@pytest.mark.parametrize("job", [matching.unmatched_payment_assignment])
+def test_stored_payments_are_reduced_once(spark, scratch, monkeypatch, job):
+    seen, plain = spark.sparkContext.accumulator(0), pay.current_payments
+    monkeypatch.setattr(pay, "current_payments", lambda payments: counted(plain(payments), seen))
+    rows = edge_case_rows()
+    job(spark, write_tables(spark, scratch, rows)).collect()
+    assert seen.value == len({p[0] for p in rows["payments"]})
 
 
 def test_tables_are_compared_in_one_pass(spark):
@@ -107,3 +112,9 @@ def test_few_payments_are_searched_in_a_second_bin(spark):
             best[a[0]] = max(best.get(a[0], (False,)), (a[2] is not None and a[2] == b[2], b[3], b[0]))
     found = {r.payment_id: (r.same_invoice, r.original_payment_id) for r in repeated_payments(p).collect()}
     assert found == {k: (v[0], v[2]) for k, v in best.items()} and len(found) > 500
+
+
+def test_a_task_holds_a_bounded_number_of_keys(spark):
+    keys = spark.range(25).selectExpr("cast(id % 24 as string) k")
+    assert dealt_by(keys, "k", 10).rdd.getNumPartitions() == 3
+    assert [tuple(r) for r in check_unique({"t": keys}, [("t", "k")]).collect()] == [("t.k", "0", 2)]
