@@ -13,7 +13,7 @@ from paysentry.operators import monitoring as mon
 from paysentry.operators.history import changed_entries
 from paysentry.plans.anomaly import model_dir, train_anomaly_model
 from paysentry.plans.core import context
-from paysentry.plans.landed import payment_incremental_merge
+from paysentry.plans.landed import IncrementalMerge, payment_incremental_merge
 from paysentry.plans.sql import flag_ctes, with_ctes
 from paysentry.session import new_run_dir
 from paysentry.sources import snapshots
@@ -44,9 +44,12 @@ def anomaly_score_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Landed payments are included. The model is fitted only if none was saved with its score profile."""
     path = model_dir(spark, tables_dir, "anomaly")
+    state = new_run_dir(spark, "payment_merge")
+    merged = payment_incremental_merge(spark, tables_dir, state)
     if not snapshots.exists(spark, f"{path}/score_profile"):
-        train_anomaly_model(spark, context(spark, tables_dir), path)
-    ctx = context(spark, tables_dir, payments=payment_incremental_merge(spark, tables_dir))
+        stored = IncrementalMerge(spark, state).stored_payments()
+        train_anomaly_model(spark, context(spark, tables_dir, current=stored), path)
+    ctx = context(spark, tables_dir, current=merged, materialize=False)   # the features are read once
     scored = IsolationForestModel.load(spark, path).score(ctx.payment_features_full, keep=("src_payment_date",))
     return mon.score_drift(scored.withColumnsRenamed({"src_payment_date": "payment_date", "anomaly_score": "score"}),
                            spark.read.parquet(f"{path}/score_profile"))
