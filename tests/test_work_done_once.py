@@ -17,7 +17,7 @@ from paysentry.operators.reports import tier_samples
 from paysentry.operators import payments as pay
 from paysentry.operators.matching import payments_to_search, repeated_payments
 from paysentry.operators.quality import check_unique, dealt_by
-from paysentry.plans import forecast, matching, monitoring, quality, streams
+from paysentry.plans import daily, forecast, matching, monitoring, quality, streams
 from paysentry.sources.tables import SCHEMAS
 
 
@@ -84,7 +84,7 @@ def test_scoring_holds_few_rows_at_once():
 
 
 @pytest.mark.parametrize("job", [matching.unmatched_payment_assignment, streams.stream_vendor_payment_stats,
-                                 monitoring.anomaly_score_drift])
+                                 monitoring.anomaly_score_drift, daily.daily_risk_run])
 def test_stored_payments_are_reduced_once(spark, scratch, monkeypatch, job):
     seen, plain = spark.sparkContext.accumulator(0), pay.current_payments
     monkeypatch.setattr(pay, "current_payments", lambda payments: counted(plain(payments), seen))
