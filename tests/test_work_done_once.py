@@ -17,7 +17,7 @@ from paysentry.operators.reports import tier_samples
 from paysentry.operators import payments as pay
 from paysentry.operators.matching import payments_to_search, repeated_payments
 from paysentry.operators.quality import check_unique, dealt_by
-from paysentry.plans import daily, forecast, matching, monitoring, quality, streams
+from paysentry.plans import anomaly, daily, forecast, matching, monitoring, quality, streams
 from paysentry.sources.tables import SCHEMAS
 
 
@@ -93,6 +93,15 @@ def test_stored_payments_are_reduced_once(spark, scratch, monkeypatch, job):
     assert seen.value == len({p[0] for p in rows["payments"]})
 
 
+def test_recall_scores_the_payments_of_a_new_fit_once(spark, scratch, monkeypatch):
+    calls, plain = [], IsolationForestModel.score
+    monkeypatch.setattr(IsolationForestModel, "score", lambda *a, **k: calls.append(1) or plain(*a, **k))
+    tables = write_tables(spark, scratch, edge_case_rows())
+    first = sorted(map(tuple, anomaly.planted_pattern_recall(spark, tables).collect()), key=str)
+    assert len(calls) == 1
+    assert first == sorted(map(tuple, anomaly.planted_pattern_recall(spark, tables).collect()), key=str) and len(calls) == 2
+
+
 def test_tables_are_compared_in_one_pass(spark):
     seen = spark.sparkContext.accumulator(0)
     left, right = [("a", 1), ("a", 1), ("b", None), ("c", 3)], [("a", 1), ("b", None), ("c", 4), ("c", 4), (None, None)]
