@@ -11,13 +11,15 @@ import pandas as pd
 import pytest
 
 from fixtures import edge_case_rows, write_tables
+from paysentry.functions.columns import VENDOR_FEATURES
 from paysentry.models.isolation_forest import IsolationForestModel, grow_tree
+from paysentry.models.risk_forest import RiskForest
 from paysentry.operators.payments import current_payments
 from paysentry.operators.reports import tier_samples
 from paysentry.operators import payments as pay
 from paysentry.operators.matching import payments_to_search, repeated_payments
 from paysentry.operators.quality import check_unique, dealt_by
-from paysentry.plans import anomaly, daily, forecast, matching, monitoring, quality, streams
+from paysentry.plans import anomaly, daily, forecast, matching, monitoring, quality, risk, streams
 from paysentry.sources.tables import SCHEMAS
 
 
@@ -128,3 +130,22 @@ def test_a_task_holds_a_bounded_number_of_keys(spark):
     keys = spark.range(25).selectExpr("cast(id % 24 as string) k")
     assert dealt_by(keys, "k", 10).rdd.getNumPartitions() == 3
     assert [tuple(r) for r in check_unique({"t": keys}, [("t", "k")]).collect()] == [("t.k", "0", 2)]
+
+
+def test_risk_folds_take_few_tasks_whatever_the_shuffle_partitions(spark, scratch):
+    rng = random.Random(5)
+    vendors = [(f"V{i:03d}", *[float(rng.randrange(9)) for _ in VENDOR_FEATURES], ("high", "low", "medium")[i % 3], 1.0)
+               for i in range(60)]
+    columns = ", ".join(f"{c} double" for c in VENDOR_FEATURES)
+    sc, partitions = spark.sparkContext, spark.conf.get("spark.sql.shuffle.partitions")
+    train = spark.createDataFrame(vendors, f"vendor_id string, {columns}, risk_label string, weight double").coalesce(1)
+    spark.conf.set("spark.sql.shuffle.partitions", "150")
+    try:
+        last = max(sc.statusTracker().getJobIdsForGroup(None), default=-1)
+        found = risk.cross_validate(train, 2, RiskForest(num_trees=2, max_depth=2), parallelism=1).collect()
+        jobs = [sc.statusTracker().getJobInfo(j) for j in sc.statusTracker().getJobIdsForGroup(None) if j > last]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    stages = {s for job in jobs for s in job.stageIds}
+    tasks = sum(s.numCompletedTasks for s in map(sc.statusTracker().getStageInfo, stages) if s)
+    assert [r["n_vendors"] for r in found] == [30, 30] and 0 < tasks < 1000, tasks
